@@ -19,14 +19,16 @@ def _buckets(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def max_key(existing: DataFrame, key: str) -> int:
-    """Highest key in use, at least 0 (the -1 member never counts)."""
-    value = existing.agg(F.max(key)).first()[0]
-    return max(int(value or 0), 0)
+def max_key(existing: DataFrame, key: str) -> DataFrame:
+    """One-row frame ``_start``: the highest key in use, at least 0 (the -1 member never counts).
+
+    It stays lazy: the maximum is computed inside the job that uses it.
+    """
+    return existing.agg(F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(0)).cast("bigint").alias("_start"))
 
 
 def assign_keys(
-    new: DataFrame, key: str, start: int, order: list[str], ordered: bool = False
+    new: DataFrame, key: str, start: int | DataFrame, order: list[str], ordered: bool = False
 ) -> DataFrame:
     """Number ``new`` rows ``start + 1 ..`` into column ``key``.
 
@@ -46,10 +48,15 @@ def assign_keys(
     counts = numbered.groupBy("_b").agg(F.max("_rn").alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if isinstance(start, DataFrame):
+        # Both sides are tiny: one row per bucket, and the one-row start.
+        offsets = offsets.withColumn("_one", F.lit(1)).join(start.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    else:
+        offsets = offsets.withColumn("_start", F.lit(start).cast("bigint"))
     # ``offsets`` has at most one row per bucket, a size fixed by configuration.
     keyed = numbered.join(F.broadcast(offsets), "_b")
-    return keyed.withColumn(key, (F.lit(start) + F.col("_off") + F.col("_rn")).cast("bigint")).drop(
-        "_b", "_rn", "_off"
+    return keyed.withColumn(key, (F.col("_start") + F.col("_off") + F.col("_rn")).cast("bigint")).drop(
+        "_b", "_rn", "_off", "_start"
     )
 
 

@@ -14,6 +14,7 @@ next run's number is one more than the last batch with marks.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -79,8 +80,9 @@ class Warehouse:
         spec = self.tables[table]
         rows = self.batches(table, upto)
         if spec.snapshot:
-            latest = self.latest_batch(table, upto)
-            rows = rows.where(F.col(BATCH) == F.lit(latest))
+            # Keep the latest snapshot only; the one-row maximum is broadcast.
+            latest = rows.agg(F.max(BATCH).alias("_latest"))
+            rows = rows.join(F.broadcast(latest), F.col(BATCH) == F.col("_latest"), "left_semi")
         return rows.drop(BATCH, *spec.partitions)
 
     def latest_batch(self, table: str, upto: int) -> int:
@@ -100,7 +102,11 @@ class Warehouse:
         cols = [c for c in self.spark.createDataFrame([], spec.ddl).columns]
         extra = partition_values or {}
         out = rows.select(*cols, *[extra[p].alias(p) for p in spec.partitions], F.lit(batch).alias(BATCH))
-        obs = Observation(f"{table}_{batch}")
+        # Rebalance by the partition columns: AQE packs small outputs into few files
+        # and splits a large month into advisory-sized files, so no task writes a
+        # whole month and no partition is a swarm of tiny files.
+        out = out.hint("rebalance", *spec.partitions) if spec.partitions else out.hint("rebalance")
+        obs = Observation(f"{table}_{batch}_{uuid.uuid4().hex[:8]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         (
             out.write.mode("overwrite")

@@ -18,6 +18,10 @@ stay shuffle joins, with skewed partitions split by AQE.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -43,6 +47,24 @@ STAGING = {ONLINE: "src_sales_online", OFFLINE: "src_sales_offline"}
 MARK_STEP = "mta_incremental_load"
 STEPS = (*LOADED_TABLES, MARK_STEP)
 
+# Steps in load order, grouped into waves of steps that run concurrently.  A
+# load stopped after a step has finished that step's whole wave.
+WAVES = (
+    ("src_sales_online", "src_sales_offline"),
+    ("t_map_provinces", "t_map_towns", "t_map_districts", "ce_product_categories", "ce_brands", "ce_customers",
+     "ce_payment_methods", "ce_delivery_methods", "ce_employees_scd"),
+    ("ce_provinces",),
+    ("ce_towns",),
+    ("ce_districts",),
+    ("ce_addresses", "ce_product_subcategories"),
+    ("ce_products", "ce_deliveries", "ce_stores"),
+    ("ce_sales",),
+    ("dim_deliveries", "dim_products", "dim_customers", "dim_employees_scd", "dim_payments", "dim_stores",
+     "dim_time_day"),
+    ("fct_sales_dd",),
+    (MARK_STEP,),
+)
+
 
 class LoadInterrupted(RuntimeError):
     """Raised when a load is told to stop after a step (used to rehearse restarts)."""
@@ -92,7 +114,7 @@ def _lookup(df: DataFrame, table: DataFrame, on: list[tuple[str, str]], key: str
     return out
 
 
-class _Run:
+class LoadRun:
     """State of one batch while its steps run."""
 
     def __init__(self, wh: Warehouse, batch: int, load_ts: str, stop_after: str | None):
@@ -130,6 +152,20 @@ class _Run:
         if self.stop_after == table:
             raise LoadInterrupted(f"stopped after {table}")
 
+    def in_parallel(self, steps: dict[str, Callable[[], None]]) -> None:
+        """Run independent steps concurrently (Spark schedules jobs from several threads).
+
+        Every step is waited for; then the first failure, if any, is raised.
+        """
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(steps)))) as pool:
+            futures = [pool.submit(step) for step in steps.values()]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+        interrupted = [e for e in errors if isinstance(e, LoadInterrupted)]
+        if [e for e in errors if not isinstance(e, LoadInterrupted)]:
+            raise next(e for e in errors if not isinstance(e, LoadInterrupted))
+        if interrupted:
+            raise interrupted[0]
+
     # -- staging ---------------------------------------------------------
     def stage(self, feed: Feed, rows: DataFrame) -> None:
         table = STAGING[feed]
@@ -157,14 +193,18 @@ class _Run:
         return past_mark(staged, mark)
 
     # -- geography -------------------------------------------------------
-    def crosswalks(self, on: DataFrame, off: DataFrame) -> None:
-        for level, table in ((PROVINCE, "t_map_provinces"), (TOWN, "t_map_towns"), (DISTRICT, "t_map_districts")):
-            self.save(table, conform_places([(ONLINE, on), (OFFLINE, off)], self.state(table), level))
+    def crosswalk_steps(self, on: DataFrame, off: DataFrame) -> dict[str, Callable[[], None]]:
+        def step(level, table):
+            return lambda: self.save(table, conform_places([(ONLINE, on), (OFFLINE, off)], self.state(table), level))
+        return {t: step(level, t) for level, t in
+                ((PROVINCE, "t_map_provinces"), (TOWN, "t_map_towns"), (DISTRICT, "t_map_districts"))}
 
-    def places(self, on: DataFrame, off: DataFrame) -> None:
+    def place_steps(self, on: DataFrame, off: DataFrame) -> dict[str, Callable[[], None]]:
         both = on.select("province", "town", "district").unionByName(off.select("province", "town", "district"))
-        na = F.lit(NA)
-        # Provinces.
+        return {"ce_provinces": partial(self.load_provinces, both), "ce_towns": partial(self.load_towns, both),
+                "ce_districts": partial(self.load_districts, both)}
+
+    def load_provinces(self, both: DataFrame) -> None:
         existing = self.state("ce_provinces")
         names = both.where(F.col("province").isNotNull()).select(F.upper("province").alias("province_name")).distinct()
         new = names.join(existing, "province_name", "left_anti")
@@ -175,8 +215,10 @@ class _Run:
         rows = keyed.select("*", *self.lineage(GEO_SYSTEM, "T_MAP_PROVINCES"))
         self.save("ce_provinces", _with_member(rows, existing, _member(self.wh, "ce_provinces", "province_id"), "province_id"))
 
+
+    def load_towns(self, both: DataFrame) -> None:
+        na = F.lit(NA)
         provinces = self.now("ce_provinces").where(F.col("province_id") != -1)
-        # Towns.
         existing = self.state("ce_towns")
         names = both.where(F.col("town").isNotNull()).select(
             F.coalesce(F.upper("province"), na).alias("province_name"), F.upper("town").alias("town_name")).distinct()
@@ -191,8 +233,10 @@ class _Run:
         rows = keyed.select("*", *self.lineage(GEO_SYSTEM, "T_MAP_TOWNS"))
         self.save("ce_towns", _with_member(rows, existing, _member(self.wh, "ce_towns", "town_id", ("province_id",)), "town_id"))
 
+
+    def load_districts(self, both: DataFrame) -> None:
+        na = F.lit(NA)
         towns = self.now("ce_towns").where(F.col("town_id") != -1)
-        # Districts.
         existing = self.state("ce_districts")
         path = ["province_name", "town_name", "district_name"]
         names = both.where(F.col("district").isNotNull()).select(
@@ -230,56 +274,59 @@ class _Run:
             "update_dt", self.load_date)
         self.save(table, _with_member(rows, existing, _member(self.wh, table, key, member_parents), key))
 
-    def entities(self, on: DataFrame, off: DataFrame) -> None:
-        addresses = ent.addresses_entity(on, off)
-        self.insert_new(
-            "ce_addresses", addresses, "address_id", "address_src_id",
-            [("ce_districts", "district_id",
-              [("province_name", "province_name"), ("town_name", "town_name"), ("district_name", "district_name")],
-              "district_id")],
-            ("district_id",),
-        )
-        self.insert_new("ce_product_categories", ent.categories_entity(on, off), "product_category_id",
-                        "product_category_src_id")
-        self.insert_new(
-            "ce_product_subcategories", ent.subcategories_entity(on, off), "product_subcategory_id",
-            "product_subcategory_src_id",
-            [("ce_product_categories", "product_category_id",
-              [("source_entity", "source_entity"), ("product_category_src_id", "product_category_src_id")],
-              "product_category_id")],
-            ("product_category_id",),
-        )
-        self.insert_new("ce_brands", ent.brands_entity(on, off), "brand_id", "brand_src_id")
-        self.insert_new(
-            "ce_products", ent.products_entity(on, off), "product_id", "product_src_id",
-            [("ce_brands", "brand_id", [("source_entity", "source_entity"), ("brand_src_id", "brand_src_id")], "brand_id"),
-             ("ce_product_subcategories", "product_subcategory_id",
-              [("source_entity", "source_entity"), ("product_subcategory_src_id", "product_subcategory_src_id")],
-              "product_subcategory_id")],
-            ("brand_id", "product_subcategory_id"),
-        )
-        self.insert_new("ce_customers", ent.customers_entity(on, off), "customer_id", "customer_src_id",
-                        member_parents=())
-        self.insert_new("ce_payment_methods", ent.payment_methods_entity(on, off), "payment_method_id",
-                        "payment_method_src_id")
-        self.insert_new("ce_delivery_methods", ent.delivery_methods_entity(on), "delivery_method_id",
-                        "delivery_method_src_id")
-        deliveries = ent.deliveries_entity(on).withColumn("source_entity", F.lit(ONLINE.source_entity))
-        self.insert_new(
-            "ce_deliveries", deliveries, "delivery_id", "delivery_src_id",
-            [("ce_delivery_methods", "delivery_method_id",
-              [("source_entity", "source_entity"), ("delivery_method_src_id", "delivery_method_src_id")],
-              "delivery_method_id"),
-             ("ce_addresses", "address_id",
-              [("source_entity", "source_entity"), ("address_src_id", "address_src_id")], "address_id")],
-            ("delivery_method_id", "address_id"),
-        )
-        self.insert_new(
-            "ce_stores", ent.stores_entity(on, off), "store_id", "store_src_id",
-            [("ce_addresses", "address_id", [("source_entity", "source_entity"), ("address_src_id", "address_src_id")],
-              "address_id")],
-            ("address_id",),
-        )
+    def entity_steps(self, on: DataFrame, off: DataFrame) -> dict[str, Callable[[], None]]:
+        """The insert-new steps of the normalised layer, by table."""
+        return {
+            "ce_addresses": lambda: self.insert_new(
+                "ce_addresses", ent.addresses_entity(on, off), "address_id", "address_src_id",
+                [("ce_districts", "district_id",
+                  [("province_name", "province_name"), ("town_name", "town_name"), ("district_name", "district_name")],
+                  "district_id")],
+                ("district_id",),
+            ),
+            "ce_product_categories": lambda: self.insert_new(
+                "ce_product_categories", ent.categories_entity(on, off), "product_category_id", "product_category_src_id"),
+            "ce_product_subcategories": lambda: self.insert_new(
+                "ce_product_subcategories", ent.subcategories_entity(on, off), "product_subcategory_id",
+                "product_subcategory_src_id",
+                [("ce_product_categories", "product_category_id",
+                  [("source_entity", "source_entity"), ("product_category_src_id", "product_category_src_id")],
+                  "product_category_id")],
+                ("product_category_id",),
+            ),
+            "ce_brands": lambda: self.insert_new("ce_brands", ent.brands_entity(on, off), "brand_id", "brand_src_id"),
+            "ce_products": lambda: self.insert_new(
+                "ce_products", ent.products_entity(on, off), "product_id", "product_src_id",
+                [("ce_brands", "brand_id", [("source_entity", "source_entity"), ("brand_src_id", "brand_src_id")],
+                  "brand_id"),
+                 ("ce_product_subcategories", "product_subcategory_id",
+                  [("source_entity", "source_entity"), ("product_subcategory_src_id", "product_subcategory_src_id")],
+                  "product_subcategory_id")],
+                ("brand_id", "product_subcategory_id"),
+            ),
+            "ce_customers": lambda: self.insert_new(
+                "ce_customers", ent.customers_entity(on, off), "customer_id", "customer_src_id"),
+            "ce_payment_methods": lambda: self.insert_new(
+                "ce_payment_methods", ent.payment_methods_entity(on, off), "payment_method_id", "payment_method_src_id"),
+            "ce_delivery_methods": lambda: self.insert_new(
+                "ce_delivery_methods", ent.delivery_methods_entity(on), "delivery_method_id", "delivery_method_src_id"),
+            "ce_deliveries": lambda: self.insert_new(
+                "ce_deliveries", ent.deliveries_entity(on).withColumn("source_entity", F.lit(ONLINE.source_entity)),
+                "delivery_id", "delivery_src_id",
+                [("ce_delivery_methods", "delivery_method_id",
+                  [("source_entity", "source_entity"), ("delivery_method_src_id", "delivery_method_src_id")],
+                  "delivery_method_id"),
+                 ("ce_addresses", "address_id",
+                  [("source_entity", "source_entity"), ("address_src_id", "address_src_id")], "address_id")],
+                ("delivery_method_id", "address_id"),
+            ),
+            "ce_stores": lambda: self.insert_new(
+                "ce_stores", ent.stores_entity(on, off), "store_id", "store_src_id",
+                [("ce_addresses", "address_id",
+                  [("source_entity", "source_entity"), ("address_src_id", "address_src_id")], "address_id")],
+                ("address_id",),
+            ),
+        }
 
     def employees(self, off: DataFrame, seed_history: DataFrame | None) -> None:
         previous = self.state("ce_employees_scd")
@@ -336,7 +383,9 @@ class _Run:
         member = _member(self.wh, table, key, member_parents)
         self.save(table, _with_member(keyed, existing, member, key))
 
-    def star(self) -> None:
+    def star_steps(self) -> dict[str, Callable[[], None]]:
+        """The dimension and calendar steps (the fact follows them)."""
+        steps: dict[str, Callable[[], None]] = {}
         def star_lineage(entity: str) -> list:
             return self.lineage(NORMALISED_SYSTEM, entity, star=True)
 
@@ -362,7 +411,7 @@ class _Run:
             F.coalesce("province_name", na).alias("province_name"),
             F.col("delivery_id").cast("string").alias("delivery_src_id"), F.col("delivery_id").alias("_order"),
             *star_lineage("CE_DELIVERIES"))
-        self.star_rows("dim_deliveries", flat, "delivery_surr_id", "_order",
+        steps["dim_deliveries"] = partial(self.star_rows, "dim_deliveries", flat, "delivery_surr_id", "_order",
                        ("delivery_method_id", "address_id", "district_id", "town_id", "province_id"))
 
         # Products, flattened with brand, subcategory and category.
@@ -378,7 +427,7 @@ class _Run:
             F.coalesce("product_category_name", na).alias("product_category_name"), "product_name",
             F.col("product_id").cast("string").alias("product_src_id"), F.col("product_id").alias("_order"),
             *star_lineage("CE_PRODUCTS"))
-        self.star_rows("dim_products", flat, "product_surr_id", "_order",
+        steps["dim_products"] = partial(self.star_rows, "dim_products", flat, "product_surr_id", "_order",
                        ("brand_id", "product_subcategory_id", "product_category_id"))
 
         # Customers.
@@ -386,16 +435,16 @@ class _Run:
         flat = new.select("first_name", "last_name", "email", "phone_number", "gender", "birthdate_dt",
                           F.col("customer_id").cast("string").alias("customer_src_id"), F.col("customer_id").alias("_order"),
                           *star_lineage("CE_CUSTOMERS"))
-        self.star_rows("dim_customers", flat, "customer_surr_id", "_order")
+        steps["dim_customers"] = partial(self.star_rows, "dim_customers", flat, "customer_surr_id", "_order")
 
         # Employees: the dimension mirrors the normalised history, one key per employee.
-        self.employee_dimension()
+        steps["dim_employees_scd"] = self.employee_dimension
 
         # Payments.
         new = self.added("ce_payment_methods").where(F.col("payment_method_id") != -1)
         flat = new.select("payment_name", F.col("payment_method_id").cast("string").alias("payment_src_id"),
                           F.col("payment_method_id").alias("_order"), *star_lineage("CE_PAYMENT_METHODS"))
-        self.star_rows("dim_payments", flat, "payment_surr_id", "_order")
+        steps["dim_payments"] = partial(self.star_rows, "dim_payments", flat, "payment_surr_id", "_order")
 
         # Stores, flattened with address and place; web shops follow the unknown chain.
         new = self.added("ce_stores").where(F.col("store_id") != -1)
@@ -408,11 +457,11 @@ class _Run:
             F.coalesce("province_name", na).alias("province_name"), "store_name", "email", "website",
             F.col("store_id").cast("string").alias("store_src_id"), F.col("store_id").alias("_order"),
             *star_lineage("CE_STORES"))
-        self.star_rows("dim_stores", flat, "store_surr_id", "_order",
+        steps["dim_stores"] = partial(self.star_rows, "dim_stores", flat, "store_surr_id", "_order",
                        ("address_id", "district_id", "town_id", "province_id"))
 
-        self.calendar()
-        self.fact()
+        steps["dim_time_day"] = self.calendar
+        return steps
 
     def employee_dimension(self) -> None:
         history = self.now("ce_employees_scd").where(F.col("employee_id") != -1)
@@ -529,32 +578,24 @@ def load_warehouse(
     and fact; then the marks.  Rows per step go to the audit log; a failing step
     is logged with its error and re-raised, leaving the marks where they were.
     """
-    run = _Run(wh, next_batch(wh), load_ts, stop_after)
-    step = "src_sales_online"
+    run = LoadRun(wh, next_batch(wh), load_ts, stop_after)
     try:
-        run.stage(ONLINE, online_rows)
-        step = "src_sales_offline"
-        run.stage(OFFLINE, offline_rows)
+        run.in_parallel({"src_sales_online": lambda: run.stage(ONLINE, online_rows),
+                         "src_sales_offline": lambda: run.stage(OFFLINE, offline_rows)})
         on, off = run.pending(ONLINE), run.pending(OFFLINE)
-        step = "t_map_provinces"
-        run.crosswalks(on, off)
-        step = "ce_provinces"
-        run.places(on, off)
-        step = "ce_addresses"
-        run.entities(on, off)
-        step = "ce_employees_scd"
-        run.employees(off, seed_history)
-        step = "ce_sales"
-        run.sales(on, off)
-        step = "dim_deliveries"
-        run.star()
-        step = MARK_STEP
-        run.advance_marks({ONLINE: on, OFFLINE: off})
+        entities = run.entity_steps(on, off)
+        steps = {**run.crosswalk_steps(on, off), **entities, **run.place_steps(on, off), **run.star_steps(),
+                 "ce_employees_scd": lambda: run.employees(off, seed_history),
+                 "ce_sales": lambda: run.sales(on, off),
+                 "fct_sales_dd": run.fact,
+                 MARK_STEP: lambda: run.advance_marks({ONLINE: on, OFFLINE: off})}
+        for wave in WAVES[1:]:
+            run.in_parallel({name: steps[name] for name in wave})
     except LoadInterrupted:
         raise
     except Exception as exc:  # logged with its text, then re-raised: the load fails loudly
         done = {t for t, _, _ in run.log}
-        failed = next((s for s in STEPS if s not in done), step)
+        failed = next((s for s in STEPS if s not in done), MARK_STEP)
         run.write_log(error=f"{type(exc).__name__}: {exc}", failed_step=failed)
         raise
     run.write_log()
