@@ -64,7 +64,9 @@ def test_incremental_rerun_and_fact(spark, feeds):
     assert [r.province_name for r in provinces] == ["NORTH"]
     history = wh.current("ce_employees_scd").where(F.col("employee_id") != -1).collect()
     assert sorted(r.is_active for r in history) == [False, True]
-    marks = {r.source_table_name: r.latest_load_ts for r in wh.current("mta_incremental_load").collect()}
+    from tillroll.operators.marks import current_load_marks
+
+    marks = {r.source_table_name: r.latest_load_ts for r in current_load_marks(wh.current("mta_incremental_load")).collect()}
     assert str(marks["SRC_SALES_ONLINE"]) == "2024-03-01 10:00:00"
 
 

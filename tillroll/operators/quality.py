@@ -229,7 +229,7 @@ def _rules(feed: Feed) -> list[tuple[str, str, Column]]:
     rules = [(c, "not_null", F.col(c).isNull()) for c in ("id", "order_id", "sales_date", "item_id")]
     rules += [
         ("order_id", "castable", not_castable("order_id", "bigint")),
-        ("sales_date", "castable", F.col("sales_date").isNotNull() & F.try_to_date("sales_date", F.lit("yyyy-MM-dd")).isNull()),
+        ("sales_date", "castable", F.col("sales_date").isNotNull() & F.try_to_date("sales_date", "yyyy-MM-dd").isNull()),
         ("quantity", "castable", not_castable("quantity", "int")),
     ]
     money_cols = ["retail_price", "sale_price"] + (["delivery_fee"] if feed is ONLINE else [])

@@ -126,7 +126,9 @@ def purchases_by_gender(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ).agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
     genders = customers.select("feed", "client_id", F.col("gender").alias("customer_gender"))
     joined = per_order.join(genders, ["feed", "client_id"], "left")
-    gender = F.when(F.col("client_id").isNull(), F.lit("n. a.")).otherwise(clean("customer_gender"))
+    # The customer's gender is already upper-cased (or 'n. a.') by the customer entity.
+    gender = F.when(F.col("client_id").isNull(), F.lit("n. a.")).otherwise(
+        F.coalesce(F.col("customer_gender"), F.lit("n. a.")))
     return joined.groupBy(gender.alias("gender"), "category_name").agg(
         F.count_distinct(F.when(F.col("client_id").isNotNull(), F.struct("feed", "client_id"))).alias("customers"),
         F.count_distinct(F.struct("feed", "order_id")).alias("orders"),

@@ -99,7 +99,7 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Durable keys for employees: existing ones kept, new ones numbered after the highest in emp_id order."""
     history = read_table(spark, tables_dir, "employee_versions")
     offline = read_feed_rows(spark, tables_dir, OFFLINE)
-    known = history.where(F.col("employee_id") != -1).groupBy("employee_src_id").agg(F.max("employee_id").alias("employee_id"))
+    known = history.groupBy("employee_src_id").agg(F.max("employee_id").alias("employee_id"))
     new = offline.where(F.col("emp_id").isNotNull()).select(F.col("emp_id").alias("employee_src_id")).distinct().join(
         known, "employee_src_id", "left_anti")
     keyed = assign_keys(new, "employee_id", max_key(history, "employee_id"), ["employee_src_id"], ordered=True)

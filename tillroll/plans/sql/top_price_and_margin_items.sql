@@ -31,7 +31,8 @@ WITH online_lines AS (
     SELECT 'price' AS ranking, CAST(row_number() OVER (ORDER BY price DESC, product_name) AS INTEGER) AS rank,
            product_name, price AS value FROM agg WHERE price IS NOT NULL
 ), margin AS (
-    SELECT 'margin', CAST(row_number() OVER (ORDER BY margin DESC, product_name) AS INTEGER), product_name, margin
+    SELECT 'margin' AS ranking, CAST(row_number() OVER (ORDER BY margin DESC, product_name) AS INTEGER) AS rank,
+           product_name, margin AS value
     FROM agg WHERE margin IS NOT NULL
 )
 SELECT * FROM price WHERE rank <= 10 UNION ALL SELECT * FROM margin WHERE rank <= 10

@@ -285,7 +285,8 @@ def monthly_fact_publish(spark: SparkSession, tables_dir: str, cutoff: str = DEF
 def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = full_warehouse(spark, tables_dir)
     log = wh.read_all("mta_logs").where(F.col(BATCH) == 1)
-    return log.select("procedure_name", "n_records", "log_message")
+    steps = [t.upper() + "_LOAD" for t in LOADED_TABLES]
+    return log.where(F.col("procedure_name").isin(steps)).select("procedure_name", "n_records", "log_message")
 
 
 def _table_rows(wh: Warehouse, table: str, upto: int) -> DataFrame:
