@@ -58,6 +58,9 @@ def test_incremental_rerun_and_fact(spark, feeds):
     nulls = [r for r in fact if r.line_id == "2"]
     assert {str(r.sale_price) for r in nulls} == {"171.00", "150.00"}
 
+    assert wh.current("dim_products").where(F.col("product_surr_id") != -1).count() == 2
+    assert wh.current("dim_customers").where(F.col("customer_surr_id") != -1).count() == 2
+    assert {r.customer_src_id for r in fact} == {"c1", "k1"}
     products = views.products(wh).collect()
     assert len(products) == 2  # one item per feed: identity is per feed
     provinces = views.provinces(wh).where(F.col("province_id") != -1).collect()

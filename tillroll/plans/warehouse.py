@@ -47,6 +47,8 @@ STAGING = {ONLINE: "src_sales_online", OFFLINE: "src_sales_offline"}
 MARK_STEP = "mta_incremental_load"
 STEPS = (*LOADED_TABLES, MARK_STEP)
 
+STAR_WAVE = ("dim_deliveries",)
+
 # Steps in load order, grouped into waves of steps that run concurrently.  A
 # load stopped after a step has finished that step's whole wave.
 WAVES = (
@@ -584,13 +586,25 @@ def load_warehouse(
                          "src_sales_offline": lambda: run.stage(OFFLINE, offline_rows)})
         on, off = run.pending(ONLINE), run.pending(OFFLINE)
         entities = run.entity_steps(on, off)
-        steps = {**run.crosswalk_steps(on, off), **entities, **run.place_steps(on, off), **run.star_steps(),
+        steps = {**run.crosswalk_steps(on, off), **entities, **run.place_steps(on, off),
                  "ce_employees_scd": lambda: run.employees(off, seed_history),
                  "ce_sales": lambda: run.sales(on, off),
                  "fct_sales_dd": run.fact,
                  MARK_STEP: lambda: run.advance_marks({ONLINE: on, OFFLINE: off})}
+        if on.limit(1).count() == 0 and off.limit(1).count() == 0:
+            # Nothing past the marks: every later step would insert nothing.
+            for name in STEPS:
+                if name not in run.rows and name != MARK_STEP:
+                    run.rows[name] = 0
+                    run.log.append((name, 0, "SUCCESS"))
+            run.advance_marks({ONLINE: on, OFFLINE: off})
+            run.write_log()
+            return LoadResult(run.b, load_ts, dict(run.rows))
         for wave in WAVES[1:]:
-            run.in_parallel({name: steps[name] for name in wave})
+            # A table's files are listed when its DataFrame is created, so the star
+            # steps are built only once the normalised layer of this batch is written.
+            available = run.star_steps() if wave[0] in STAR_WAVE else steps
+            run.in_parallel({name: available[name] for name in wave})
     except LoadInterrupted:
         raise
     except Exception as exc:  # logged with its text, then re-raised: the load fails loudly
