@@ -114,3 +114,15 @@ def test_quality_checks_pass_clean_and_fail_damaged(spark, feeds):
     status = {r.test_name: (r.failures, r.test_status) for r in summary.collect()}
     assert status["mta_missing_data_test"] == (2, "TEST FAILED")
     assert status["mta_unique_data_test"][1] == "TEST FAILED"
+
+
+def test_reports_from_staging_equal_reports_from_feeds(spark, feeds):
+    from tillroll.operators import reports
+    from tillroll.operators.sales import sale_lines
+
+    on, off = feeds
+    wh = open_warehouse(spark, work_folder(spark, f"test-{uuid.uuid4().hex[:6]}"))
+    load_warehouse(wh, on, off, "2024-03-15 00:00:00")
+    a = reports.channel_profitability(views.staged_sale_lines(wh))
+    b = reports.channel_profitability(sale_lines(on, off))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

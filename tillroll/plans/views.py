@@ -181,3 +181,17 @@ def fact_lines(wh: Warehouse, fact: DataFrame) -> DataFrame:
         "retail_price", "sale_price", "quantity", "delivery_fee",
         F.col("fct_total_price").alias("total_price"), F.col("fct_discount").alias("discount"),
     )
+
+
+def staged_sale_lines(wh: Warehouse) -> DataFrame:
+    """Typed sale lines read from a loaded warehouse's staging tables.
+
+    Staging already holds one row per distinct line with its refresh time, so
+    reports run from here skip the de-duplication shuffle over the raw feeds.
+    """
+    from tillroll.operators.sales import type_lines
+    from tillroll.schemas import OFFLINE
+
+    online = type_lines(wh.current("src_sales_online"), ONLINE)
+    offline = type_lines(wh.current("src_sales_offline"), OFFLINE)
+    return online.unionByName(offline)

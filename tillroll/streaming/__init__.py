@@ -1 +1 @@
-"""Structured Streaming drivers: feed files arriving in a landing folder, processed incrementally."""
+"""Structured Streaming jobs: feed files arriving in a landing folder, processed incrementally."""
