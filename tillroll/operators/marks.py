@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import nth_word
-from tillroll.schemas import NA, NOTHING_CONSUMED, OFFLINE, ONLINE, SALES_PROCEDURE, SALES_TARGET, VIEW_BIRTH_DATE, Feed
+from tillroll.schemas import NA, NOTHING_CONSUMED, ONLINE, SALES_PROCEDURE, SALES_TARGET, VIEW_BIRTH_DATE, Feed
 
 TRIPLE = ("source_table_name", "target_table_name", "procedure_name")
 

@@ -18,7 +18,6 @@ stay shuffle joins, with skewed partitions split by AQE.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from functools import partial
 from concurrent.futures import ThreadPoolExecutor
