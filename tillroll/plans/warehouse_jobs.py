@@ -337,16 +337,36 @@ def table_src(table: str) -> str:
     return quality.SRC_IDS.get(table, "")
 
 
+def _as_text_rows(wh: Warehouse, side: int) -> DataFrame:
+    """Every comparable row of every loaded table as (table_name, row as JSON text, side)."""
+    parts = [
+        _comparable(wh, t).select(F.lit(t).alias("table_name"), F.to_json(F.struct("*")).alias("row"),
+                                  F.lit(side).alias("side"))
+        for t in LOADED_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def tables_differing(clean_rows: DataFrame, wh: Warehouse) -> set[str]:
+    """Tables whose rows (as a multiset) differ between ``clean_rows`` and warehouse ``wh``; one Spark job."""
+    both = clean_rows.unionByName(_as_text_rows(wh, -1))
+    unequal = both.groupBy("table_name", "row").agg(F.sum("side").alias("n")).where(F.col("n") != 0)
+    return {r.table_name for r in unequal.select("table_name").distinct().collect()}
+
+
 def warehouse_retry_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop a load after each step, run it again, and compare every table with a clean load.
 
     Steps of one wave run concurrently and a stop takes effect when the wave has
     finished, so every step of a wave leaves the same state; one interrupted run
-    per wave covers all of its steps.
+    per wave covers all of its steps.  Rows are compared as exact JSON text,
+    without surrogate keys and audit times and with references as source ids.
     """
     on, off = _feeds(spark, tables_dir)
-    clean = full_warehouse(spark, tables_dir)
-    reference = {t: _comparable(clean, t) for t in LOADED_TABLES}
+    clean_rows = _as_text_rows(full_warehouse(spark, tables_dir), 1).checkpoint()
     rows = []
     for wave in WAVES:
         wh = open_warehouse(spark, work_folder(spark, "retry"))
@@ -355,10 +375,8 @@ def warehouse_retry_after_failure(spark: SparkSession, tables_dir: str) -> DataF
         except LoadInterrupted:
             pass
         load_warehouse(wh, on, off, FULL_LOAD_TS)
-        for t in LOADED_TABLES:
-            got, want = _comparable(wh, t), reference[t]
-            same = got.exceptAll(want).limit(1).count() == 0 and want.exceptAll(got).limit(1).count() == 0
-            rows.extend((step, t, same) for step in wave)
+        differing = tables_differing(clean_rows, wh)
+        rows.extend((step, t, t not in differing) for step in wave for t in LOADED_TABLES)
     return spark.createDataFrame(rows, "stopped_after string, table_name string, same_as_clean boolean")
 
 
