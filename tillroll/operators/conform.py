@@ -104,17 +104,46 @@ def _match_on(prefix: str, cols: tuple[str, ...]):
     return cond
 
 
+def name_paths(rows_by_feed: list[tuple[Feed, DataFrame]], level: PlaceLevel) -> DataFrame:
+    """Every upper-cased name path of ``level`` seen in the rows (last part not NULL), per feed."""
+    parts = []
+    for feed, rows in rows_by_feed:
+        parts.append(
+            rows.where(F.col(level.names[-1]).isNotNull()).select(
+                F.lit(feed.source_system).alias("source_system"),
+                F.lit(feed.source_entity).alias("source_entity"),
+                *[F.upper(n).alias(p) for n, p in zip(level.names[:-1], level.parent_names)],
+                F.upper(level.names[-1]).alias(level.conformed_name),
+            ).distinct()
+        )
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union
+
+
 def conform_places(rows_by_feed: list[tuple[Feed, DataFrame]], existing: DataFrame, level: PlaceLevel) -> DataFrame:
     """New crosswalk rows for source ids not yet in ``existing``, with conformed ids.
 
     A name path already in the crosswalk keeps its id; new paths are numbered
-    after the highest id in use.  The dictionary of known paths is one row per
+    after the highest id in use.  Name paths that no source id carries as its
+    chosen spelling (another spelling of the same id, or a name delivered
+    without an id) are recorded as rows without a source id, so every place a
+    feed names has a conformed id.  The dictionary of known paths is one row per
     place, so the lookups are joins on small tables that AQE broadcasts once it
     has measured them.
     """
     places = source_places(rows_by_feed, level)
-    seen = existing.select(F.col("source_entity").alias("_se"), F.col(level.src_id).alias("_sid"))
+    seen = existing.where(F.col(level.src_id).isNotNull()).select(
+        F.col("source_entity").alias("_se"), F.col(level.src_id).alias("_sid"))
     new = places.join(seen, (F.col("source_entity") == F.col("_se")) & (F.col(level.src_id) == F.col("_sid")), "left_anti")
+    covered = existing.select(*level.match).unionByName(places.select(*level.match)).distinct()
+    covered = covered.select(*[F.col(c).alias("_c_" + c) for c in level.match])
+    unnamed = name_paths(rows_by_feed, level).join(covered, _match_on("_c_", level.match), "left_anti")
+    unnamed = unnamed.dropDuplicates(list(level.match)).select(
+        "source_system", "source_entity", F.lit(None).cast("string").alias(level.src_id),
+        *level.parent_names, F.lit(None).cast("string").alias(level.src_name), level.conformed_name)
+    new = new.unionByName(unnamed)
     known = existing.groupBy(*level.match).agg(F.min(level.id_col).alias("_known_id"))
     known = known.select(*[F.col(c).alias("_k_" + c) for c in level.match], "_known_id")
     matched = new.join(known, _match_on("_k_", level.match), "left").drop(*["_k_" + c for c in level.match])

@@ -124,17 +124,17 @@ def load_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return full_warehouse(spark, tables_dir).current("t_map_provinces").select(
+    return full_warehouse(spark, tables_dir).current("t_map_provinces").where(F.col("province_src_id").isNotNull()).select(
         "source_entity", "province_src_id", "province_src_name", "province_name", "province_id")
 
 
 def conform_towns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return full_warehouse(spark, tables_dir).current("t_map_towns").select(
+    return full_warehouse(spark, tables_dir).current("t_map_towns").where(F.col("town_src_id").isNotNull()).select(
         "source_entity", "town_src_id", "province_src_name", "town_src_name", "town_name", "town_id")
 
 
 def conform_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return full_warehouse(spark, tables_dir).current("t_map_districts").select(
+    return full_warehouse(spark, tables_dir).current("t_map_districts").where(F.col("district_src_id").isNotNull()).select(
         "source_entity", "district_src_id", "province_src_name", "town_src_name", "district_src_name",
         "district_name", "district_id")
 
