@@ -171,7 +171,8 @@ class LoadRun:
     def stage(self, feed: Feed, rows: DataFrame) -> None:
         table = STAGING[feed]
         month = F.substring("sales_date", 1, 7)
-        lines = distinct_lines(rows, feed).withColumn("sale_month", month)
+        line_hash = F.xxhash64(*feed.columns)
+        lines = distinct_lines(rows, feed).withColumn("sale_month", month).withColumn("_h", line_hash)
         # The months a batch touches are few (a file holds its month and some late
         # lines); only those staging partitions are read for the comparison.
         touched = [r[0] for r in rows.select(month.alias("m")).distinct().collect()]
@@ -180,9 +181,17 @@ class LoadRun:
         if None in touched:
             in_months = in_months | F.col("sale_month").isNull()
         staged = staged.where(in_months).select(*feed.columns, "sale_month")
-        same = [lines[c].eqNullSafe(staged[c]) for c in (*feed.columns, "sale_month")]
-        new = lines.join(staged, same, "left_anti")
-        self.save(table, new, {"sale_month": F.col("sale_month")})
+        # Only (month, line hash) pairs of staging go through the shuffle.  A line
+        # whose pair never occurs is new for certain; the few that hit a pair (the
+        # resends) are compared in full with the staged rows of that pair.
+        staged_keys = staged.select("sale_month", line_hash.alias("_h")).distinct()
+        hit = lines.join(staged_keys, ["sale_month", "_h"], "left_semi")
+        certainly_new = lines.join(staged_keys, ["sale_month", "_h"], "left_anti")
+        candidates = staged.withColumn("_h", line_hash).join(
+            hit.select("sale_month", "_h").distinct(), ["sale_month", "_h"], "left_semi")
+        same = [hit[c].eqNullSafe(candidates[c]) for c in (*feed.columns, "sale_month", "_h")]
+        new = certainly_new.unionByName(hit.join(candidates, same, "left_anti"))
+        self.save(table, new.drop("_h"), {"sale_month": F.col("sale_month")})
 
     def marks_log(self) -> DataFrame:
         return self.state(MARK_STEP)
