@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, hilbert_shards, language_id, quality, token_counts, top_k
+from tillroll.llm import byte_bpe, hilbert_shards, language_id, near_duplicates, quality, token_counts, top_k
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -91,3 +91,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
     """The ``k`` vectors of highest inner product for every vector whose id is divisible by 50."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", top_k.whole_components(F.col("embedding"), 256).alias("vector"))
     return top_k.search(vectors, vectors.where(F.col("vec_id") % 50 == 0), k)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every document; the one with the smallest id is kept."""
+    ensure_checkpoint_dir(spark)
+    found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
