@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, hilbert_shards, language_id, near_duplicates, quality, token_counts, top_k
+from tillroll.llm import byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality, secret_scan, token_counts, top_k
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -98,3 +98,21 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that repeats a passage of a benchmark item, with the item and the best matching run of words."""
+    ensure_checkpoint_dir(spark)
+    found = decontamination.overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "equal_words", "first_word")
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every possible credential in a document with the probability that it is one; values are shown by digest only."""
+    ensure_checkpoint_dir(spark)
+    found = secret_scan.findings(read_table(spark, tables_dir, "documents")).checkpoint()
+    judged = secret_scan.judge(found, secret_scan.rule_labels(found))
+    return judged.select(
+        "doc_id", "place", "name", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256"),
+        "secret_probability", (F.col("secret_probability") >= 0.5).alias("is_secret"),
+    )
