@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality, secret_scan, token_counts, top_k
+from tillroll.llm import byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality, repeats, secret_scan, token_counts, top_k
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -116,3 +116,11 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "place", "name", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         "secret_probability", (F.col("secret_probability") >= 0.5).alias("is_secret"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and runs removed from every document as repeated passages, and a digest of what remains."""
+    ensure_checkpoint_dir(spark)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return repeats.without_repeats(documents).select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
