@@ -30,23 +30,35 @@ _BEFORE = WINDOW - 1 - min(mask[-1] for mask in MASKS)  # a run may start this m
 
 
 def _word_hashes(text: str) -> Column:
-    return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    """A hash for every word, after ``_BEFORE`` empty places, so that a run may be cut out around any word."""
+    words = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    return F.concat(F.array_repeat(F.lit(None).cast("long"), _BEFORE), words)
 
 
-def _seeds(words: Column, at: Column) -> Column:
-    """The seeds that start at a place, one for each mask."""
-    return F.array(*(F.xxhash64(F.lit(i), *(F.get(words, at + place) for place in mask)) for i, mask in enumerate(MASKS)))
+def _places() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.size("hashes") - _BEFORE - 1))
+
+
+def _around() -> Column:
+    """The words from the earliest start to the latest end of a run with a seed at ``place``."""
+    return F.slice("hashes", F.col("place") + 1, _BEFORE + WINDOW)
+
+
+def _seeds() -> Column:
+    """The seeds that start at ``place``, one for each mask."""
+    word = lambda i: F.get("hashes", F.col("place") + _BEFORE + i)
+    return F.array(*(F.xxhash64(F.lit(i), *map(word, mask)) for i, mask in enumerate(MASKS)))
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     """``seed, item_id, words, around``: the item's words from the earliest start of a run to its latest end."""
     trimmed = F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    items = benchmark.select("item_id", trimmed.alias("text")).where("text <> ''").select("item_id", _word_hashes("text").alias("words"))
-    places = items.select("item_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
-    around = F.array(*(F.get("words", F.col("at") + i) for i in range(-_BEFORE, WINDOW)))
-    seeds = places.select("item_id", F.size("words").alias("words"), "at", around.alias("around"), F.posexplode(_seeds(F.col("words"), F.col("at"))).alias("mask", "seed"))
+    items = benchmark.select("item_id", trimmed.alias("text")).where("text <> ''").select("item_id", _word_hashes("text").alias("hashes"))
+    words = F.size("hashes") - _BEFORE
+    places = items.select("item_id", "hashes", words.alias("words"), _places().alias("place"))
+    seeds = places.select("item_id", "words", "place", _around().alias("around"), F.posexplode(_seeds()).alias("mask", "seed"))
     length = F.element_at(F.array(*(F.lit(mask[-1] + 1) for mask in MASKS)), F.col("mask") + 1)
-    return seeds.where(F.col("at") + length <= F.col("words")).select("seed", "item_id", "words", "around").distinct()
+    return seeds.where(F.col("place") + length <= F.col("words")).select("seed", "item_id", "words", "around").distinct()
 
 
 def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -56,19 +68,20 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     seeds = benchmark_seeds(benchmark).checkpoint()
     blocks = -(-seeds.count() // BLOCK_SEEDS) or 1
-    texts = documents.select("doc_id", document_key().alias("key"), _word_hashes("text").alias("hashes")).where("hashes is not null")
-    places = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1)).alias("place"))
-    seeded = places.select("*", F.explode(_seeds(F.col("hashes"), F.col("place"))).alias("seed"))
-
-    equal = [
-        F.coalesce(F.get("hashes", F.col("place") + i) == F.get("around", F.lit(i + _BEFORE)), F.lit(False)).cast("int")
-        for i in range(-_BEFORE, WINDOW)
-    ]
-    best = F.greatest(*(reduce(Column.__add__, equal[start : start + WINDOW]) for start in range(_BEFORE + 1)))
+    texts = documents.where("text is not null").select("doc_id", document_key().alias("key"), _word_hashes("text").alias("hashes"))
+    seeded = texts.select("*", _places().alias("place")).select("*", F.explode(_seeds()).alias("seed"))
+
+    equal = F.zip_with("near", "around", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
+    run = lambda start: F.aggregate(F.slice("equal", start, WINDOW), F.lit(0), lambda total, one: total + one)
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.lit(_BEFORE + 1)), run))
     found = []
     for block in range(blocks):
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block)
-        hits = seeded.join(F.broadcast(part), "seed").select("key", "doc_id", "item_id", "words", "place", best.alias("equal_words"))
-        found.append(hits.where(F.col("equal_words") * WINDOW >= F.least(F.col("words"), F.lit(WINDOW)) * (WINDOW - REPLACED)))
+        # The number of the hit keeps the comparison out of the join, which is compiled and sees every word.
+        hits = seeded.join(F.broadcast(part), "seed").select(
+            "key", "doc_id", "item_id", "words", "place", _around().alias("near"), "around", F.monotonically_increasing_id().alias("hit")
+        )
+        judged = hits.withColumn("equal", equal).withColumn("equal_words", best)
+        found.append(judged.where((F.col("hit") >= 0) & (F.col("equal_words") * WINDOW >= F.least(F.col("words"), F.lit(WINDOW)) * (WINDOW - REPLACED))))
     runs = reduce(DataFrame.unionByName, found)
     return runs.groupBy("key", "doc_id", "item_id").agg(F.max("equal_words").alias("equal_words"), F.min("place").alias("first_word"))

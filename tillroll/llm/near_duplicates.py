@@ -9,9 +9,10 @@ united sets are shared.  The steps:
    similarity; a pair whose chance of reaching the threshold falls below ``MISS`` is given up.
 4. Pairs that pass are compared exactly on their full sets, and connected components of the links are the groups.
 
-A bucket may hold a very large group of copies, so its members are not all paired.  First, each meets only the smallest
-member of its buckets.  That joins nearly all of a group.  Only nodes that share a bucket and are still in different
-groups are then paired with each other, which leaves no candidate pair undecided.
+A bucket may hold a very large group of copies, so its members are not all paired.  In the first turns they meet only
+one of them, picked anew for every bucket, which joins nearly all of a group.  What shares a bucket and is still in
+different groups is then compared in full: as pairs in small buckets, and block by block in large ones, where only the
+links that join two groups leave the task.  So every pair that meets in a bucket is decided.
 
 Words are separated by ASCII blanks, and A to Z count as a to z.  A text of fewer than five words is one run as a whole;
 a null or blank text has an empty set and is linked with nothing.  Repeated rows count as copies.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,11 @@ HASHES = BANDS * BAND_ROWS
 #: Signature values compared between two looks at the posterior, and the chance at which a pair is given up.
 BATCH = 20
 MISS = 1e-4
+#: Turns in which the members of a bucket meet only one of them.
+TURNS = 2
+#: Up to this size, all members of a bucket that are still in different groups are paired; larger ones are compared in
+#: blocks of so many members.
+SMALL_BUCKET, BLOCK = 24, 2048
 #: Largest number of keys that is sent to every executor; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -125,16 +132,21 @@ def _described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([*columns, lists], ["n_shingles", "high", "low", "signature"])
 
 
+def _likely(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Compare signatures batch by batch, going on only with pairs that the posterior leaves a chance; their indices."""
+    left, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
+    for first, least in _LOOKS:
+        batch = slice(first, first + BATCH)
+        matches = matches + ((a[left, batch] if len(a) == len(b) else a[:, batch]) == b[left, batch]).sum(axis=1)
+        passed = matches >= least
+        left, matches = left[passed], matches[passed]
+    return left
+
+
 @F.arrow_udf(T.BooleanType())
 def _still_likely(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Compare signatures batch by batch, going on only with pairs that the posterior leaves a chance."""
-    a, b = (x.flatten().to_numpy().reshape(-1, HASHES) for x in (left, right))
-    open_pairs, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for first, least in _LOOKS:
-        matches[open_pairs] += (a[open_pairs, first : first + BATCH] == b[open_pairs, first : first + BATCH]).sum(axis=1)
-        open_pairs = open_pairs[matches[open_pairs] >= least]
-    likely = np.zeros(len(a), bool)
-    likely[open_pairs] = True
+    likely = np.zeros(len(left), bool)
+    likely[_likely(*(x.flatten().to_numpy().reshape(-1, HASHES) for x in (left, right)))] = True
     return pa.array(likely)
 
 
@@ -191,19 +203,78 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, runs``: the full sets of the nodes in ``wanted``, from their texts."""
+    keys = nodes.join(wanted, "node", "left_semi").select("node", "key").checkpoint()
+    texts = documents.select(document_key().alias("key"), "text").join(_sized(keys), "key")
+    return texts.select("node", _full_set("text").alias("runs")).dropDuplicates(["node"]).checkpoint()
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``pairs`` (node, other) that the posterior passes and whose full sets are similar enough."""
     signed = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"{name}_signature"))
     likely = pairs.join(signed("node"), "node").join(signed("other"), "other")
     likely = likely.where(_still_likely("node_signature", "other_signature")).select("node", "other").checkpoint()
-    ends = likely.select("node").unionByName(likely.select(F.col("other").alias("node"))).distinct()
-    wanted = nodes.join(ends, "node", "left_semi").select("node", "key")
-    texts = documents.select(document_key().alias("key"), "text").join(_sized(wanted.checkpoint()), "key")
-    sets = texts.select("node", _full_set("text").alias("runs")).dropDuplicates(["node"]).checkpoint()
+    sets = _sets(likely.select("node").unionByName(likely.select(F.col("other").alias("node"))).distinct(), nodes, documents)
     named = lambda name: sets.select(F.col("node").alias(name), F.col("runs").alias(f"{name}_runs"))
     return likely.join(named("node"), "node").join(named("other"), "other").where(_linked("node_runs", "other_runs")).select("node", "other")
 
 
+def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
+    """Links (node, other) that join groups among the members of two blocks of a bucket, or of one with itself."""
+    found: list[tuple[int, int]] = []
+    signatures = np.stack(members.signature)
+    bands = signatures.reshape(len(members), BANDS, BAND_ROWS)
+    group, node, block = (members[c].to_numpy().copy() for c in ("component", "node", "block"))
+    this_band, two_blocks = int(members.band_number.iloc[0]), members.one.iloc[0] != members.two.iloc[0]
+    sizes = members.runs.map(len).to_numpy()
+    runs, ends = np.concatenate(members.runs.to_list()).view(np.uint64), np.cumsum(sizes)  # sorted as unsigned
+    for i in range(len(members) - 1):
+        rest = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & ((block[i + 1 :] != block[i]) | (not two_blocks)))
+        rest = rest[~(bands[rest, :this_band] == bands[i, :this_band]).all(axis=2).any(axis=1)]  # met in another bucket
+        rest = rest[_likely(signatures[i : i + 1], signatures[rest])] if len(rest) else rest
+        if not len(rest):
+            continue
+        own = runs[ends[i] - sizes[i] : ends[i]]
+        owner = np.repeat(np.arange(len(rest)), sizes[rest])
+        theirs = np.concatenate([runs[ends[j] - sizes[j] : ends[j]] for j in rest])
+        both = np.bincount(owner, own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs, len(rest))
+        for j in rest[100 * both >= SHARED * (sizes[i] + sizes[rest] - both)]:
+            if group[i] != group[j]:
+                found.append((int(node[i]), int(node[j])))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(found, columns=["node", "other"]).astype("int64")
+
+
+def _in_large_buckets(apart: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links that join groups in buckets of any size; ``apart``: band, band_number, node, component, members."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = apart.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = paired.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with", "blocks", "members")
+    sets = _sets(apart.select("node").distinct(), nodes, documents)
+    whole = paired.join(nodes.select("node", "signature"), "node").join(sets, "node")
+    return whole.groupBy("band", "one", "two").applyInPandas(_joining_links, "node long, other long")
+
+
+def _apart(met: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of the buckets that still hold several groups, with their ``component`` and the number of ``members``."""
+    if groups is None:
+        return met.withColumn("component", F.col("node"))
+    grouped = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("band")
+    return grouped.join(split, "band", "left_semi").checkpoint()
+
+
+def _meetings(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs (node, other) of each member of a bucket with one of them, picked by a hash of bucket and turn."""
+    mask = F.xxhash64("band", F.lit(turn)).bitwiseAND(F.lit((1 << 62) - 1))
+    picked = apart.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("least")).select("band", F.col("least").bitwiseXOR(mask).alias("other"))
+    its = apart.select("band", F.col("node").alias("other"), F.col("component").alias("its_component"))
+    pairs = apart.join(picked.join(its, ["band", "other"]), "band").where("component <> its_component")
+    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """For every row of ``documents`` (doc_id, text): ``doc_id, key, row, n_shingles, component_id, first_row``.
 
@@ -217,18 +288,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = rows.join(same.select("row"), "row", "left_semi").withColumnRenamed("row", "node").checkpoint()
 
     band = lambda i: F.xxhash64(F.lit(i), *(F.get("signature", F.lit(i * BAND_ROWS + j)) for j in range(BAND_ROWS)))
-    banded = nodes.select("node", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("other"), F.count("*").alias("members")).where("members > 1")
-    met = banded.join(shared, "band").select("band", "node", "other").checkpoint()
-    links = _confirmed(met.where("node <> other").select("node", "other").distinct(), nodes, documents).checkpoint()
-    groups = components(links)
-
-    grouped = met.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("band")
-    apart = grouped.join(split, "band", "left_semi").checkpoint()
-    others = apart.select("band", F.col("node").alias("other"), F.col("component").alias("its_component"))
-    undecided = apart.join(others, "band").where("component > its_component").select("node", "other").distinct()
-    groups = components(links.unionByName(_confirmed(undecided, nodes, documents)))
+    banded = nodes.select("node", F.posexplode(F.array(*map(band, range(BANDS)))).alias("band_number", "band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    met = banded.join(shared, "band").checkpoint()
+
+    links, groups = None, None
+    for turn in range(TURNS):
+        found = _confirmed(_meetings(_apart(met, groups), turn), nodes, documents)
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        groups = components(links)
+    apart = _apart(met, groups)
+    small = apart.where(F.col("members") <= SMALL_BUCKET)
+    others = small.select("band", F.col("node").alias("other"), F.col("component").alias("its_component"))
+    pairs = small.join(others, "band").where("component > its_component").select("node", "other").distinct()
+    last = _in_large_buckets(apart.where(F.col("members") > SMALL_BUCKET), nodes, documents)
+    links = links.unionByName(_confirmed(pairs, nodes, documents)).checkpoint()
+    groups = components(last.unionByName(links))
 
     sets = nodes.join(groups, "node", "left").select(*set_of, F.coalesce("component", "node").alias("component"))
     placed = rows.drop("signature").join(sets, set_of, "left").withColumn("component", F.coalesce("component", "row")).checkpoint()
