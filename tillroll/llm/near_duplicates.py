@@ -132,22 +132,27 @@ def _described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([*columns, lists], ["n_shingles", "high", "low", "signature"])
 
 
-def _likely(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Compare signatures batch by batch, going on only with pairs that the posterior leaves a chance; their indices."""
+def _likely(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compare signatures batch by batch, going on only with pairs that the posterior leaves a chance.
+
+    Returns the indices of the pairs that pass and how many values match.
+    """
     left, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
     for first, least in _LOOKS:
         batch = slice(first, first + BATCH)
         matches = matches + ((a[left, batch] if len(a) == len(b) else a[:, batch]) == b[left, batch]).sum(axis=1)
         passed = matches >= least
         left, matches = left[passed], matches[passed]
-    return left
+    return left, matches
 
 
-@F.arrow_udf(T.BooleanType())
-def _still_likely(left: pa.Array, right: pa.Array) -> pa.Array:
-    likely = np.zeros(len(left), bool)
-    likely[_likely(*(x.flatten().to_numpy().reshape(-1, HASHES) for x in (left, right)))] = True
-    return pa.array(likely)
+@F.arrow_udf(T.IntegerType())
+def _matches(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Number of matching signature values of the pairs that pass, and 0 for the others."""
+    found = np.zeros(len(left), np.int32)
+    passed, matches = _likely(*(x.flatten().to_numpy().reshape(-1, HASHES) for x in (left, right)))
+    found[passed] = matches
+    return pa.array(found)
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -210,11 +215,18 @@ def _sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFram
     return texts.select("node", _full_set("text").alias("runs")).dropDuplicates(["node"]).checkpoint()
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs`` (node, other) that the posterior passes and whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, best_only: bool = False) -> DataFrame:
+    """The ``pairs`` (node, other) that the posterior passes and whose full sets are similar enough.
+
+    With ``best_only``, each node's full set is compared with that of its most similar partner alone; a later turn
+    decides the others if they still matter.
+    """
     signed = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"{name}_signature"))
     likely = pairs.join(signed("node"), "node").join(signed("other"), "other")
-    likely = likely.where(_still_likely("node_signature", "other_signature")).select("node", "other").checkpoint()
+    likely = likely.select("node", "other", _matches("node_signature", "other_signature").alias("matches")).where("matches > 0")
+    if best_only:
+        likely = likely.groupBy("node").agg(F.max_by("other", F.struct("matches", "other")).alias("other"))
+    likely = likely.select("node", "other").checkpoint()
     sets = _sets(likely.select("node").unionByName(likely.select(F.col("other").alias("node"))).distinct(), nodes, documents)
     named = lambda name: sets.select(F.col("node").alias(name), F.col("runs").alias(f"{name}_runs"))
     return likely.join(named("node"), "node").join(named("other"), "other").where(_linked("node_runs", "other_runs")).select("node", "other")
@@ -232,7 +244,7 @@ def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
     for i in range(len(members) - 1):
         rest = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & ((block[i + 1 :] != block[i]) | (not two_blocks)))
         rest = rest[~(bands[rest, :this_band] == bands[i, :this_band]).all(axis=2).any(axis=1)]  # met in another bucket
-        rest = rest[_likely(signatures[i : i + 1], signatures[rest])] if len(rest) else rest
+        rest = rest[_likely(signatures[i : i + 1], signatures[rest])[0]] if len(rest) else rest
         if not len(rest):
             continue
         own = runs[ends[i] - sizes[i] : ends[i]]
@@ -294,7 +306,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     links, groups = None, None
     for turn in range(TURNS):
-        found = _confirmed(_meetings(_apart(met, groups), turn), nodes, documents)
+        found = _confirmed(_meetings(_apart(met, groups), turn), nodes, documents, best_only=True)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         groups = components(links)
     apart = _apart(met, groups)
