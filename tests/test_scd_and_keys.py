@@ -39,3 +39,10 @@ def test_type2_history_a_b_a_new_and_absent(spark):
     assert len({r.employee_id for r in e1}) == 1
     e2 = [r for r in history if r.employee_src_id == "e2"]
     assert len(e2) == 1 and e2[0].is_active and e2[0].employee_id != e1[0].employee_id
+
+
+def test_ordered_keys_are_unique_in_a_large_table(spark):
+    rows = spark.range(350_000).select(
+        F.concat(F.lit("e"), F.col("id")).alias("emp_id"), F.sha2(F.col("id").cast("string"), 256).alias("email"))
+    keyed = assign_keys(rows, "key", 0, ["emp_id"], ordered=True)
+    assert keyed.agg(F.count_distinct("key"), F.min("key"), F.max("key")).first()[:] == (350_000, 1, 350_000)

@@ -73,6 +73,27 @@ def test_incremental_rerun_and_fact(spark, feeds):
     assert str(marks["SRC_SALES_ONLINE"]) == "2024-03-01 10:00:00"
 
 
+def test_late_files_and_undated_lines_load_once(spark, feeds):
+    on, off = feeds
+    wh = open_warehouse(spark, work_folder(spark, f"test-{uuid.uuid4().hex[:6]}"))
+    undated = _rows(spark, ONLINE, [("on_3.csv", "2024-03-03 10:00:00", [{"id": "7", "sales_date": None}, {"id": "8", "sales_date": None}])])
+    load_warehouse(wh, on.unionByName(undated), off, "2024-03-15 00:00:00")
+    # A file that arrived before everything consumed so far, but was not there then.
+    late = _rows(spark, ONLINE, [("on_0.csv", "2024-01-31 10:00:00", [{"id": "77", "sales_date": "2024-01-02"}])])
+    result = load_warehouse(wh, on.unionByName(undated).unionByName(late), off, "2024-03-16 00:00:00")
+    assert result.rows["src_sales_online"] == 1
+    assert views.fact_lines(wh, wh.current("fct_sales_dd")).where("line_id = '77'").count() == 1
+
+
+def test_retry_with_other_files_keeps_lines_and_log(spark, feeds):
+    on, off = feeds
+    wh = open_warehouse(spark, work_folder(spark, f"test-{uuid.uuid4().hex[:6]}"))
+    with pytest.raises(LoadInterrupted):
+        load_warehouse(wh, on.where("file_name = 'on_1.csv'"), off, "2024-03-15 00:00:00", stop_after="src_sales_online")
+    load_warehouse(wh, on.where("file_name = 'on_2.csv'"), off, "2024-03-15 00:00:00")
+    assert wh.current("src_sales_online").count() == 4
+
+
 def test_stop_after_each_wave_then_retry_matches_clean(spark, feeds):
     on, off = feeds
     clean = open_warehouse(spark, work_folder(spark, f"test-{uuid.uuid4().hex[:6]}"))

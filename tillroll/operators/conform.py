@@ -74,6 +74,7 @@ def source_places(rows_by_feed: list[tuple[Feed, DataFrame]], level: PlaceLevel)
         src_id = F.col(level.ids[0]) if len(level.ids) == 1 else composite_key(*level.ids)
         picked = rows.where(F.col(level.ids[0]).isNotNull()) if level.only_with_id else rows
         variant = F.struct(
+            F.col(level.names[-1]).isNull().alias("unnamed"),  # NULL would sort before every real spelling
             F.col(level.names[-1]).alias("raw"),
             *[F.upper(n).alias(p) for n, p in zip(level.names[:-1], level.parent_names)],
         )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import UNKNOWN_KEY
+from tillroll.session import ensure_checkpoint_dir
 
 
 def _buckets(spark: SparkSession) -> int:
@@ -40,7 +41,9 @@ def assign_keys(
     spark = new.sparkSession
     n = _buckets(spark)
     if ordered:
-        bucketed = new.repartitionByRange(n, *order).withColumn("_b", F.spark_partition_id())
+        # Range bounds are sampled anew by every evaluation, so the buckets are stored before they are used twice.
+        ensure_checkpoint_dir(spark)
+        bucketed = new.repartitionByRange(n, *order).withColumn("_b", F.spark_partition_id()).checkpoint()
     else:
         bucketed = new.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(n)).cast("int"))
     within = Window.partitionBy("_b").orderBy(*order)

@@ -44,6 +44,8 @@ from tillroll.schemas import (
 
 STAGING = {ONLINE: "src_sales_online", OFFLINE: "src_sales_offline"}
 MARK_STEP = "mta_incremental_load"
+#: Staging partition of lines whose sale date is missing or not a date; never NULL, which would equal nothing.
+UNDATED = "undated"
 STEPS = (*LOADED_TABLES, MARK_STEP)
 
 STAR_WAVE = ("dim_deliveries",)
@@ -127,6 +129,7 @@ class LoadRun:
         self.stop_after = stop_after
         self.rows: dict[str, int] = {}
         self.log: list[tuple[str, int, str]] = []
+        self.failed_step: str | None = None
 
     # -- helpers ---------------------------------------------------------
     def state(self, table: str) -> DataFrame:
@@ -159,8 +162,10 @@ class LoadRun:
         Every step is waited for; then the first failure, if any, is raised.
         """
         with ThreadPoolExecutor(max_workers=min(8, max(1, len(steps)))) as pool:
-            futures = [pool.submit(step) for step in steps.values()]
-        errors = [f.exception() for f in futures if f.exception() is not None]
+            futures = {name: pool.submit(step) for name, step in steps.items()}
+        failures = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
+        self.failed_step = next((n for n, e in failures.items() if not isinstance(e, LoadInterrupted)), None)
+        errors = list(failures.values())
         interrupted = [e for e in errors if isinstance(e, LoadInterrupted)]
         if [e for e in errors if not isinstance(e, LoadInterrupted)]:
             raise next(e for e in errors if not isinstance(e, LoadInterrupted))
@@ -170,17 +175,20 @@ class LoadRun:
     # -- staging ---------------------------------------------------------
     def stage(self, feed: Feed, rows: DataFrame) -> None:
         table = STAGING[feed]
-        month = F.substring("sales_date", 1, 7)
+        dated = F.col("sales_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
+        month = F.when(dated, F.substring("sales_date", 1, 7)).otherwise(UNDATED)
         line_hash = F.xxhash64(*feed.columns)
-        lines = distinct_lines(rows, feed).withColumn("sale_month", month).withColumn("_h", line_hash)
+        lines = distinct_lines(rows, feed)
+        # A run that stopped after staging left lines of this batch; a retry with other files must not lose them.
+        left_over = self.wh.read_all(table).where(F.col(BATCH) == self.b).select(*feed.columns, "refresh_dt").checkpoint()
+        if not left_over.isEmpty():
+            lines = lines.unionByName(left_over).groupBy(*feed.columns).agg(F.min("refresh_dt").alias("refresh_dt"))
+        lines = lines.withColumn("sale_month", month).withColumn("_h", line_hash)
         # The months a batch touches are few (a file holds its month and some late
         # lines); only those staging partitions are read for the comparison.
-        touched = [r[0] for r in rows.select(month.alias("m")).distinct().collect()]
-        staged = self.wh.read_all(table).where(F.col(BATCH) < self.b)
-        in_months = F.col("sale_month").isin([m for m in touched if m is not None])
-        if None in touched:
-            in_months = in_months | F.col("sale_month").isNull()
-        staged = staged.where(in_months).select(*feed.columns, "sale_month")
+        touched = [r[0] for r in lines.select("sale_month").distinct().collect()]
+        staged = self.wh.read_all(table).where((F.col(BATCH) < self.b) & F.col("sale_month").isin(touched))
+        staged = staged.select(*feed.columns, "sale_month")
         # Only (month, line hash) pairs of staging go through the shuffle.  A line
         # whose pair never occurs is new for certain; the few that hit a pair (the
         # resends) are compared in full with the staged rows of that pair.
@@ -197,10 +205,15 @@ class LoadRun:
         return self.state(MARK_STEP)
 
     def pending(self, feed: Feed) -> DataFrame:
-        """Staged lines of ``feed`` past its sales mark (all staging up to this batch)."""
-        mark = sales_mark_value(self.marks_log(), feed, default=NOTHING_CONSUMED)
-        staged = self.wh.batches(STAGING[feed], self.b).drop(BATCH, "sale_month")
-        return past_mark(staged, mark)
+        """Staged lines that no completed batch has consumed: those of this batch, whenever they arrived.
+
+        Where a mark log was delivered with the lines (batch 0), its time decides as well.
+        """
+        staged = self.wh.read_all(STAGING[feed]).where(F.col(BATCH) == self.b).drop(BATCH, "sale_month")
+        delivered = self.wh.batches(MARK_STEP, 0)
+        if delivered.isEmpty():
+            return staged
+        return past_mark(staged, sales_mark_value(self.marks_log(), feed, default=NOTHING_CONSUMED))
 
     # -- geography -------------------------------------------------------
     def crosswalk_steps(self, on: DataFrame, off: DataFrame) -> dict[str, Callable[[], None]]:
@@ -567,10 +580,11 @@ class LoadRun:
     def write_log(self, error: str | None = None, failed_step: str | None = None) -> None:
         entries = [(t.upper() + "_LOAD", n, msg) for t, n, msg in self.log]
         if error is not None and failed_step is not None:
-            entries.append((failed_step.upper() + "_LOAD", 0, error[:4000]))
+            entries.append((failed_step.upper() + "_LOAD", 0, error))
         rows = [(datetime.fromisoformat(self.load_ts), p, n, m, i) for i, (p, n, m) in enumerate(entries, 1)]
         df = self.wh.spark.createDataFrame(rows, TABLES["mta_logs"].ddl)
-        self.wh.write("mta_logs", df, self.b)
+        earlier = self.wh.read_all("mta_logs").where(F.col(BATCH) == self.b).select(*df.columns).checkpoint()
+        self.wh.write("mta_logs", earlier.unionByName(df), self.b)
 
 
 def load_warehouse(
@@ -616,9 +630,7 @@ def load_warehouse(
     except LoadInterrupted:
         raise
     except Exception as exc:  # logged with its text, then re-raised: the load fails loudly
-        done = {t for t, _, _ in run.log}
-        failed = next((s for s in STEPS if s not in done), MARK_STEP)
-        run.write_log(error=f"{type(exc).__name__}: {exc}", failed_step=failed)
+        run.write_log(error=f"{type(exc).__name__}: {exc}", failed_step=run.failed_step or MARK_STEP)
         raise
     run.write_log()
     return LoadResult(run.b, load_ts, dict(run.rows))

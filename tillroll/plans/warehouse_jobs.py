@@ -31,6 +31,12 @@ def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_feed_rows(spark, tables_dir, ONLINE), read_feed_rows(spark, tables_dir, OFFLINE)
 
 
+def _input_state(*feeds: DataFrame) -> tuple:
+    """Names, sizes and times of the feeds' files, so that changed input is loaded again."""
+    files = [f.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect() for f in feeds]
+    return tuple(sorted(str(file) for found in files for file in found))
+
+
 def _reuse(spark: SparkSession, key: tuple) -> Warehouse | None:
     root = _loaded.get((id(spark), *key))
     if root is None:
@@ -41,11 +47,11 @@ def _reuse(spark: SparkSession, key: tuple) -> Warehouse | None:
 
 def full_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse after loading every delivered row in one batch."""
-    key = ("full", tables_dir)
+    on, off = _feeds(spark, tables_dir)
+    key = ("full", _input_state(on, off))
     wh = _reuse(spark, key)
     if wh is None:
         wh = open_warehouse(spark, work_folder(spark, "warehouse"))
-        on, off = _feeds(spark, tables_dir)
         load_warehouse(wh, on, off, FULL_LOAD_TS)
         _loaded[(id(spark), *key)] = wh.root
     return wh
@@ -53,11 +59,11 @@ def full_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 def split_warehouse(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Warehouse:
     """The warehouse after two loads: rows that arrived before ``cutoff`` (batch 1), then all rows (batch 2)."""
-    key = ("split", tables_dir, cutoff)
+    on, off = _feeds(spark, tables_dir)
+    key = ("split", _input_state(on, off), cutoff)
     wh = _reuse(spark, key)
     if wh is None:
         wh = open_warehouse(spark, work_folder(spark, "warehouse"))
-        on, off = _feeds(spark, tables_dir)
         before = F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
         load_warehouse(wh, on.where(before), off.where(before), cutoff)
         load_warehouse(wh, on, off, FULL_LOAD_TS)
