@@ -36,8 +36,8 @@ def test_counts_equal_the_tokenizer_library(spark, texts, folder):
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, texts, folder):
     content = byte_bpe.read_rank_file(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    codec = byte_bpe.codec_of(content)
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    encoder = byte_bpe.encoder_of(content)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
     encoded = texts.select("text", byte_bpe.encode_column(spark, F.col("text"), content).alias("ids"))
     decoded = encoded.withColumn("back", byte_bpe.decode_column(spark, F.col("ids"), content))
     for row in decoded.collect():
@@ -46,14 +46,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, texts, folder):
 
 
 def test_backtracking_gives_the_merges(folder):
-    codec = byte_bpe.codec_of(byte_bpe.read_rank_file(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    encoder = byte_bpe.encoder_of(byte_bpe.read_rank_file(os.path.join(folder, "byte_bpe_50k.tiktoken")))
     import random
 
     chance = random.Random(5)
     for _ in range(3000):
         piece = bytes(chance.choice(b"abeinorst \xc3\xa9\xff") for _ in range(chance.randint(1, 24)))
-        expected = [codec.ranks[piece]] if piece in codec.ranks else codec.merge(piece)
-        assert codec.encode_piece(piece) == expected, piece
+        expected = [encoder.ranks[piece]] if piece in encoder.ranks else encoder.merge(piece)
+        assert encoder.encode_piece(piece) == expected, piece
 
 
 def test_empty_table(spark, texts, folder):

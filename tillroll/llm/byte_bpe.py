@@ -1,9 +1,9 @@
 """Exact byte-level BPE encoding and decoding in time linear in the text.
 
 A text is cut by the tokenizer's split pattern, and each piece is encoded on its own.  Bytes are mapped to Latin-1
-characters, so that an Aho-Corasick automaton over the vocabulary finds every token inside a piece in one pass.  The
-encoder then takes the longest token at each position and steps back to a shorter one where two neighbours could not
-stand side by side in a merged text.  Whether two tokens can be neighbours depends on these two alone, so the answer
+characters, so that the trie of an Aho-Corasick automaton over the vocabulary finds the longest token at a position.  The
+encoder takes that token and steps back to a shorter one where two neighbours could not stand side by side in a merged
+text.  Whether two tokens can be neighbours depends on these two alone, so the answer
 is worked out once by merging their bytes and then remembered.
 
 Null texts are treated as empty: no ids, and no bytes after decoding.
@@ -28,20 +28,30 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries a worker remembers of pieces and of token pairs before it starts afresh; both only save time.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
+#: Texts that a worker encodes or decodes before it hands on their results.
+PORTION = 256
 
 
-class BytePairCodec:
-    """Encodes and decodes by merge ranks: token bytes to id, a lower id being merged earlier."""
+def bytes_by_id(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of every token id."""
+    found = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        found[rank] = token
+    return found
+
+
+class BytePairEncoder:
+    """Encodes by merge ranks: token bytes to id, a lower id being merged earlier."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.token_bytes = [b""] * (max(ranks.values()) + 1)
-        self.tokens = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.token_bytes[rank] = token
-            self.tokens.add_word(token.decode("latin-1"), (len(token), rank))
-        self.tokens.make_automaton()
+        self.token_bytes = bytes_by_id(ranks)
+        self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.longest = max(map(len, ranks))
+        self.tokens = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self.ids:
+            self.tokens.add_word(token)
         self.pieces = regex.compile(pattern).findall
         self.known = _KnownPieces(self)
         self.neighbours: dict[tuple[int, int], bool] = {}
@@ -49,36 +59,31 @@ class BytePairCodec:
     def encode(self, text: str) -> Iterator[int]:
         return chain.from_iterable(map(self.known.__getitem__, self.pieces(text)))
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids that merging ``piece`` by rank ends with."""
-        whole = self.ranks.get(piece)
+        text = piece.decode("latin-1")
+        whole = self.ids.get(text)
         if whole is not None:
             return [whole]
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]  # ends ascend, so the longest token comes last
-        for last, (size, rank) in self.tokens.iter(piece.decode("latin-1")):
-            starting[last + 1 - size].append((last + 1, rank))
         ids: list[int] = []
         begins: list[int] = []
-        untried = [len(starting[0])]
-        dead_ends = bytearray(len(piece) + 1)
-        at = 0
-        while at < len(piece):
-            if not untried[-1]:
-                dead_ends[at] = 1
-                untried.pop()
-                ids.pop()
-                at = begins.pop()
-                continue
-            untried[-1] -= 1
-            end, rank = starting[at][untried[-1]]
-            if not dead_ends[end] and (not ids or self.can_follow(ids[-1], rank)):
-                ids.append(rank)
+        dead_ends: set[int] = set()
+        at, end = 0, self.tokens.longest_prefix(text[: self.longest])
+        while at < len(text):
+            while end > at:  # from the longest token that begins here to the shortest
+                token = self.ids.get(text[at:end])
+                if token is not None and end not in dead_ends and (not ids or self.can_follow(ids[-1], token)):
+                    break
+                end -= 1
+            if end > at:
+                ids.append(token)
                 begins.append(at)
                 at = end
-                untried.append(len(starting[at]) if at < len(piece) else 0)
+                end += self.tokens.longest_prefix(text[at : at + self.longest])
+            else:
+                dead_ends.add(at)
+                ids.pop()
+                at, end = begins.pop(), at - 1
         return ids
 
     def can_follow(self, left: int, right: int) -> bool:
@@ -106,12 +111,12 @@ class BytePairCodec:
 class _KnownPieces(dict):
     """Ids by piece; a piece not seen before is encoded."""
 
-    def __init__(self, codec: BytePairCodec):
+    def __init__(self, encoder: BytePairEncoder):
         super().__init__()
-        self.codec = codec
+        self.encoder = encoder
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.codec.encode_piece(piece.encode("utf-8")))
+        ids = tuple(self.encoder.encode_piece(piece.encode("utf-8")))
         if len(piece) <= 64:
             if len(self) >= CACHE_ENTRIES:
                 self.clear()
@@ -125,11 +130,26 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def codec_of(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
-    """The codec of a rank file's content; each Python worker builds it once."""
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Token bytes and their ranks."""
     lines = (line.split() for line in rank_file.splitlines() if line)
-    return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@lru_cache(maxsize=2)
+def encoder_of(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
+    """The encoder of a rank file's content; each Python worker builds it once."""
+    return BytePairEncoder(read_ranks(rank_file), pattern)
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(rank_file: bytes) -> list[bytes]:
+    return bytes_by_id(read_ranks(rank_file))
+
+
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches cut to ``PORTION`` rows, so that a worker never holds the results of many thousand texts at once."""
+    return (batch[first : first + PORTION] for batch in batches for first in range(0, len(batch), PORTION))
 
 
 def encode_column(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
@@ -138,11 +158,11 @@ def encode_column(spark: SparkSession, text: Column, rank_file: bytes) -> Column
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_of(shared.value)
-        for texts in batches:
+        encoder = encoder_of(shared.value)
+        for texts in _portions(batches):
             ids, ends = array("i"), [0]
             for text in texts:
-                ids.extend(codec.encode(text.as_py() or ""))
+                ids.extend(encoder.encode(text.as_py() or ""))
                 ends.append(len(ids))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
@@ -155,11 +175,9 @@ def decode_column(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_of(shared.value)
-        for lists in batches:
-            flat, ends = lists.flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum(
-                lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ).tolist()
-            yield pa.array([codec.decode(flat[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())
+        token = _token_bytes(shared.value).__getitem__
+        for lists in _portions(batches):
+            found = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in lists)
+            yield pa.array([b"".join(map(token, ids)) for ids in found], pa.binary())
 
     return decode(ids)
