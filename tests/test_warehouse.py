@@ -85,6 +85,22 @@ def test_late_files_and_undated_lines_load_once(spark, feeds):
     assert views.fact_lines(wh, wh.current("fct_sales_dd")).where("line_id = '77'").count() == 1
 
 
+def test_places_keep_the_names_that_their_line_has(spark, feeds):
+    wh = open_warehouse(spark, work_folder(spark, f"test-{uuid.uuid4().hex[:6]}"))
+    partly = {"district": None, "district_id": None, "town": "Lowford", "province": "North"}
+    on = _rows(spark, ONLINE, [("on_1.csv", "2024-02-01 10:00:00", [{"id": "1", "order_id": "200", **partly}])])
+    off = _rows(spark, OFFLINE, [("off_1.csv", "2024-02-02 10:00:00", [{"id": "9", "shop_name": "Till 9", **partly}])])
+    with pytest.raises(LoadInterrupted):
+        load_warehouse(wh, on, off, "2024-02-15 00:00:00", stop_after="dim_deliveries")
+    assert wh.current("dim_stores").isEmpty()
+    load_warehouse(wh, on, off, "2024-02-15 00:00:00")
+    names = ["district_name", "town_name", "province_name"]
+    delivery = wh.current("dim_deliveries").where("delivery_surr_id <> -1").select(*names).collect()
+    assert [tuple(r) for r in delivery] == [("n. a.", "LOWFORD", "NORTH")]
+    stores = wh.current("dim_stores").where("store_surr_id <> -1").select("store_name", *names).collect()
+    assert {tuple(r) for r in stores} == {("TILL 9", "n. a.", "LOWFORD", "NORTH"), ("n. a.", "n. a.", "n. a.", "n. a.")}
+
+
 def test_retry_with_other_files_keeps_lines_and_log(spark, feeds):
     on, off = feeds
     wh = open_warehouse(spark, work_folder(spark, f"test-{uuid.uuid4().hex[:6]}"))

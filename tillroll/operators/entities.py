@@ -136,14 +136,14 @@ def online_address_src_id() -> Column:
     return composite_key("province_id", "town_id", "district_id", "delivery_address")
 
 
+def place_names() -> dict[str, Column]:
+    """The place texts of a line; each is unknown on its own, whatever the others are."""
+    return {"province_name": clean("province"), "town_name": clean("town"), "district_name": clean("district")}
+
+
 def addresses_entity(online: DataFrame, offline: DataFrame) -> DataFrame:
     """Delivery addresses (online) and shop addresses (in-store), with their place path."""
-    place = {
-        "province_name": clean("province"),
-        "town_name": clean("town"),
-        "district_name": clean("district"),
-        "district_src_id": composite_key("province_id", "town_id", "district_id"),
-    }
+    place = place_names() | {"district_src_id": composite_key("province_id", "town_id", "district_id")}
     on = earliest_variant(
         online,
         [_tag(ONLINE), online_address_src_id().alias("address_src_id")],
@@ -158,13 +158,15 @@ def addresses_entity(online: DataFrame, offline: DataFrame) -> DataFrame:
 
 
 def deliveries_entity(online: DataFrame) -> DataFrame:
-    """One delivery per online order: its method and delivery address."""
+    """One delivery per online order: its method, delivery address and place as the order's line names them."""
     return earliest_variant(
         online.where(F.col("order_id").isNotNull()),
         [F.col("order_id").alias("delivery_src_id")],
         {
             "delivery_method_src_id": F.coalesce(F.col("delivery_method"), F.lit(UNKNOWN_SRC_ID)),
             "address_src_id": online_address_src_id(),
+            "address": clean("delivery_address"),
+            **place_names(),
         },
     )
 
@@ -179,6 +181,8 @@ def stores_entity(online: DataFrame, offline: DataFrame) -> DataFrame:
             "email": F.lit(NA),
             "website": F.lit(NA),
             "address_src_id": F.col("shop_name"),
+            "address": clean("shop_address"),
+            **place_names(),
         },
     )
     on = earliest_variant(
@@ -189,6 +193,7 @@ def stores_entity(online: DataFrame, offline: DataFrame) -> DataFrame:
             "email": clean("shop_email"),
             "website": F.upper("shop_online_address"),
             "address_src_id": F.lit(UNKNOWN_SRC_ID),
+            **{name: F.lit(NA) for name in ("address", *place_names())},
         },
     )
     return off.unionByName(on)

@@ -56,10 +56,12 @@ TABLES: dict[str, TableSpec] = {
         f"delivery_method_id bigint, delivery_method_name string, delivery_method_src_id string, {LINEAGE_3NF}"
     ),
     "ce_deliveries": TableSpec(
-        f"delivery_id bigint, delivery_method_id bigint, address_id bigint, delivery_src_id string, {LINEAGE_3NF}"
+        "delivery_id bigint, delivery_method_id bigint, address_id bigint, address string, district_name string, "
+        f"town_name string, province_name string, delivery_src_id string, {LINEAGE_3NF}"
     ),
     "ce_stores": TableSpec(
-        "store_id bigint, address_id bigint, store_name string, email string, website string, "
+        "store_id bigint, address_id bigint, address string, district_name string, town_name string, "
+        "province_name string, store_name string, email string, website string, "
         f"store_src_id string, {LINEAGE_3NF}"
     ),
     "ce_employees_scd": TableSpec(HISTORY_DDL, snapshot=True),

@@ -50,8 +50,7 @@ STEPS = (*LOADED_TABLES, MARK_STEP)
 
 STAR_WAVE = ("dim_deliveries",)
 
-# Steps in load order, grouped into waves of steps that run concurrently.  A
-# load stopped after a step has finished that step's whole wave.
+# Steps in load order, grouped into waves of steps that run concurrently.
 WAVES = (
     ("src_sales_online", "src_sales_offline"),
     ("t_map_provinces", "t_map_towns", "t_map_districts", "ce_product_categories", "ce_brands", "ce_customers",
@@ -159,8 +158,13 @@ class LoadRun:
     def in_parallel(self, steps: dict[str, Callable[[], None]]) -> None:
         """Run independent steps concurrently (Spark schedules jobs from several threads).
 
-        Every step is waited for; then the first failure, if any, is raised.
+        Every step is waited for; then the first failure, if any, is raised.  A load that is to stop after one of the
+        steps runs them one by one, so that no later step has run when it stops.
         """
+        if self.stop_after in steps:
+            for name, step in steps.items():
+                self.failed_step = name
+                step()
         with ThreadPoolExecutor(max_workers=min(8, max(1, len(steps)))) as pool:
             futures = {name: pool.submit(step) for name, step in steps.items()}
         failures = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
@@ -414,15 +418,15 @@ class LoadRun:
 
         na = F.lit(NA)
 
-        # Deliveries, flattened with method, address and place.
-        addresses = self.now("ce_addresses").select("address_id", "address", "district_id")
-        districts = self.now("ce_districts").select("district_id", "district_name", "town_id")
-        towns = self.now("ce_towns").select("town_id", "town_name", "province_id")
-        provinces = self.now("ce_provinces").select("province_id", "province_name")
+        # Deliveries, flattened with method, address and place.  Names are those of the delivery's own line, as a line
+        # without a district still names its town; only the ids come through the chain.
+        addresses = self.now("ce_addresses").select("address_id", "district_id")
+        districts = self.now("ce_districts").select("district_id", "town_id")
+        towns = self.now("ce_towns").select("town_id", "province_id")
 
         def place(df: DataFrame) -> DataFrame:
             return (df.join(addresses, "address_id", "left").join(districts, "district_id", "left")
-                    .join(towns, "town_id", "left").join(provinces, "province_id", "left"))
+                    .join(towns, "town_id", "left"))
 
         new = self.added("ce_deliveries").where(F.col("delivery_id") != -1)
         methods = self.now("ce_delivery_methods").select("delivery_method_id", "delivery_method_name")

@@ -8,6 +8,8 @@ jobs that rehearse reruns and restarts always load fresh warehouses of their own
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillroll.operators.lines import distinct_lines
 from tillroll.plans import views
 from tillroll.plans.storage import BATCH, Warehouse
 from tillroll.plans.tables import LOADED_TABLES, TABLES
-from tillroll.plans.warehouse import WAVES, LoadInterrupted, load_warehouse, open_warehouse
+from tillroll.plans.warehouse import STEPS, LoadInterrupted, load_warehouse, open_warehouse
 from tillroll.schemas import OFFLINE, ONLINE, SALES_PROCEDURE, SALES_TARGET
 from tillroll.session import work_folder
 from tillroll.sources.tables import read_feed_rows, read_table
@@ -363,26 +365,24 @@ def tables_differing(clean_rows: DataFrame, wh: Warehouse) -> set[str]:
     return {r.table_name for r in unequal.select("table_name").distinct().collect()}
 
 
-def warehouse_retry_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop a load after each step, run it again, and compare every table with a clean load.
+def warehouse_retry_after_failure(spark: SparkSession, tables_dir: str, steps: Sequence[str] = STEPS) -> DataFrame:
+    """Stop a load after each of ``steps``, run it again, and compare every table with a clean load.
 
-    Steps of one wave run concurrently and a stop takes effect when the wave has
-    finished, so every step of a wave leaves the same state; one interrupted run
-    per wave covers all of its steps.  Rows are compared as exact JSON text,
-    without surrogate keys and audit times and with references as source ids.
+    Each step costs one interrupted and one whole load, so this is a rehearsal for small inputs.  Rows are compared as
+    exact JSON text, without surrogate keys and audit times and with references as source ids.
     """
     on, off = _feeds(spark, tables_dir)
     clean_rows = _as_text_rows(full_warehouse(spark, tables_dir), 1).checkpoint()
     rows = []
-    for wave in WAVES:
+    for step in steps:
         wh = open_warehouse(spark, work_folder(spark, "retry"))
         try:
-            load_warehouse(wh, on, off, FULL_LOAD_TS, stop_after=wave[0])
+            load_warehouse(wh, on, off, FULL_LOAD_TS, stop_after=step)
         except LoadInterrupted:
             pass
         load_warehouse(wh, on, off, FULL_LOAD_TS)
         differing = tables_differing(clean_rows, wh)
-        rows.extend((step, t, t not in differing) for step in wave for t in LOADED_TABLES)
+        rows.extend((step, t, t not in differing) for t in LOADED_TABLES)
     return spark.createDataFrame(rows, "stopped_after string, table_name string, same_as_clean boolean")
 
 
