@@ -1,6 +1,7 @@
 """Secret scan: finds values that may be credentials, and removes false positives with a random forest.
 
-Candidates are words that mix letters and digits, or that are assigned to a name such as ``password``.  The forest sees
+Candidates are words that mix letters and digits, or that are assigned to a name such as ``password``; a line of JSON or
+a query string holds one for each of its names.  The forest sees
 how long a candidate is, how often its characters change kind, how much of it dictionary words cover, whether it lies in
 a path, address or e-mail, and which words stand beside it.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.near_duplicates import document_key
 
-CREDENTIAL = r"(?i)passw|passphrase|secret|token|api.?key|access.?key|private.?key|credential|auth"
+CREDENTIAL = r"(?i:passw|passphrase|secret|token|api.?key|access.?key|private.?key|credential|auth)"
 #: Words that names, addresses and file paths are made of.
 DICTIONARY = (
     "about", "account", "admin", "archive", "article", "author", "block", "build", "cache", "class", "client", "code", "com", "config",
@@ -39,32 +40,43 @@ FEATURES = (
     "length", "digit_share", "transitions", "distinct_share", "dictionary_coverage", "in_path", "assigned", "credential_name", "credential_near",
 )
 
+# Repeated groups are possessive, as others overflow the stack on long texts.
+_NAME = r"(?:(?i:api|access|private) (?=(?i:key)))?+[\p{L}\p{N}_][\p{L}\p{N}_.-]*+"
+_SIGN = r"[\"'`\])\\]*+\s*+[=:]++>?+(?!//)"
+_BARE_WORD = r"[A-Za-z0-9][A-Za-z0-9_+/@.~:-]{4,}[A-Za-z0-9]"
+_VALUE = rf"\s*+[\"'`]?{_BARE_WORD}"
+_QUOTES = r"^[\"'`]"
+#: What a text is cut into: credential names with their values, other names with their sign, and words.
+_WORD = "|".join(
+    (
+        rf"(?={_NAME}{_SIGN})(?=[\p{{L}}\p{{N}}_.-]*?{CREDENTIAL}){_NAME}{_SIGN}{_VALUE}",
+        rf"(?=[\p{{L}}_]){_NAME}{_SIGN}",
+        _BARE_WORD,
+        r"[\p{L}\p{N}_]++",
+    )
+)
+_ASSIGNED = rf"(?s)^(?=[\p{{L}}\p{{N}}_.-]*?{CREDENTIAL})({_NAME}){_SIGN}\s*+(.+)$"
+
 
 def findings(documents: DataFrame) -> DataFrame:
-    """Every candidate with its place in the text, the name it is assigned to and its features."""
+    """Every candidate with its place in the text, the name it is assigned to and its features.
+
+    ``place`` counts the words and assignments of the text from 0.
+    """
     promising = documents.where(F.col("text").rlike(r"[0-9]") | F.col("text").rlike(CREDENTIAL))
-    worded = promising.select("doc_id", document_key().alias("key"), F.split("text", r"\s+").alias("words"))
+    worded = promising.select("doc_id", document_key().alias("key"), F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)).alias("words"))
     word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    is_sign = lambda i: word(i).rlike("^[=:]+>?$")
-
-    def candidate(i: Column) -> Column:
-        mixed = word(i).rlike("[0-9]") & word(i).rlike("[A-Za-z]")
-        named = word(i).rlike(CREDENTIAL + r"[^=:]*[=:]") | (is_sign(i - 1) & word(i - 2).rlike(CREDENTIAL)) | word(i - 1).rlike(CREDENTIAL + "[^=:]*[=:]+$")
-        return (F.length(word(i)) >= 8) & (mixed | named)
+    mixed = lambda text: text.rlike("[0-9]") & text.rlike("[A-Za-z]")
 
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), candidate)
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(word(i)) >= 6) & (mixed(word(i)) | word(i).rlike(CREDENTIAL) | word(i - 1).rlike(CREDENTIAL)))
     near = lambda i: F.struct(i.alias("place"), *(word(i + d).alias(name) for name, d in (("third", -3), ("second", -2), ("last", -1), ("word", 0), ("next", 1))))
     found = worded.select("doc_id", "key", F.explode(F.transform(places, near)).alias("at")).select("doc_id", "key", "at.*")
 
-    own_name = F.regexp_extract("word", r"([A-Za-z_][A-Za-z0-9_.-]*)[\"']?[=:]", 1)
-    name = (
-        F.when(own_name != "", own_name)
-        .when(F.col("last").rlike("^[=:]+>?$"), F.col("second"))
-        .when(F.col("last").rlike("[=:]$"), F.col("last"))
-        .otherwise("")
-    )
-    value = F.regexp_extract(F.regexp_replace("word", r"^[^=:/]*[=:](?=[^=:/])", ""), r"[A-Za-z0-9][A-Za-z0-9_+/@.~:-]{4,}[A-Za-z0-9]", 0)
-    valued = found.select("*", name.alias("name"), value.alias("value")).where("value <> ''")
+    assigned = F.regexp_extract("word", _ASSIGNED, 2)
+    name = F.when(assigned != "", F.regexp_extract("word", _ASSIGNED, 1)).otherwise(F.regexp_extract("last", f"^({_NAME}){_SIGN}$", 1))
+    bare = F.regexp_extract("word", _BARE_WORD, 0)
+    value = F.when(assigned != "", F.regexp_replace(assigned, _QUOTES, "")).otherwise(bare)
+    valued = found.select("*", name.alias("name"), value.alias("value")).where(F.length("value") >= 6).where(mixed(F.col("value")) | F.col("name").rlike(CREDENTIAL))
     size = F.length("value")
     share = lambda rest: 1 - F.length(F.regexp_replace(F.lower("value"), rest, "")) / size
     changes = F.size(F.split("value", r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) - 1
