@@ -44,18 +44,33 @@ FEATURES = (
 _NAME = r"(?:(?i:api|access|private) (?=(?i:key)))?+[\p{L}\p{N}_][\p{L}\p{N}_.-]*+"
 _SIGN = r"[\"'`\])\\]*+\s*+[=:]++>?+(?!//)"
 _BARE_WORD = r"[A-Za-z0-9][A-Za-z0-9_+/@.~:-]{4,}[A-Za-z0-9]"
-_VALUE = rf"\s*+[\"'`]?{_BARE_WORD}"
-_QUOTES = r"^[\"'`]"
-#: What a text is cut into: credential names with their values, other names with their sign, and words.
+# A quoted value goes on to its closing quote; a bare one to a blank or quote, or to signs before these or the next name.
+_QUOTED = "|".join(rf"\\++{q}[^\n]*?\\++{q}|{q}[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+{q}" for q in "\"'`")
+_ENDING = rf"\s|[\"`<]|$|(?<=[,;&])(?:amp;)?{_NAME}[\"'`]?[=:]"
+_UNQUOTED = rf"(?![\[{{(]++(?:\s|[\"'`]|{_NAME}[\"'`]?\s*+[=:]))(?:[^\s\"`<.,;&'>)\]}}]++|<(?![/!\p{{L}}])|[.,;&'>)\]}}]++(?!{_ENDING}))++"
+_PRIVATE_KEY = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]*-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)"
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+://"
+# Addresses are left to be cut into their own names and values.  A name on the next line has no part in this one's value.
+_GAP = rf"(?:[^\S\n]*+(?!\n)|\s*+(?!{_NAME}[\"'`]?\s*+[=:]))(?!{_NAME}:\s)(?!\\*+[\"'`]?{_SCHEME})(?:(?i:bearer|basic) ++)?+"
+_VALUE = rf"{_GAP}(?:[\"'`]?{_PRIVATE_KEY}|{_QUOTED}|[\"'`]?{_UNQUOTED})"
+_LOGIN = rf"{_SCHEME}[^\s/:@\"'`<>]*+:([^\s/\"`<>]+)@"
+_QUOTED_WORD = "|".join(
+    rf"(?<![\p{{L}}\p{{N}}]){q}(?![^{q}\s]*?(?:://|{CREDENTIAL}[^{q}\s=:]*+[=:]))[^{q}\s]++{q}(?!\s*+[=:])" for q in "\"'`"
+)
+_QUOTES = r"^\\*[\"'`]|\\*[\"'`]$"
+#: What a text is cut into: keys, credential names with their values, logins in addresses, other names with their sign, and words.
 _WORD = "|".join(
     (
+        _PRIVATE_KEY,
         rf"(?={_NAME}{_SIGN})(?=[\p{{L}}\p{{N}}_.-]*?{CREDENTIAL}){_NAME}{_SIGN}{_VALUE}",
+        _LOGIN,
         rf"(?=[\p{{L}}_]){_NAME}{_SIGN}",
+        _QUOTED_WORD,
         _BARE_WORD,
         r"[\p{L}\p{N}_]++",
     )
 )
-_ASSIGNED = rf"(?s)^(?=[\p{{L}}\p{{N}}_.-]*?{CREDENTIAL})({_NAME}){_SIGN}\s*+(.+)$"
+_ASSIGNED = rf"(?s)^(?=[\p{{L}}\p{{N}}_.-]*?{CREDENTIAL})({_NAME}){_SIGN}\s*+(?:(?i:bearer|basic) ++)?+(.+)$"
 
 
 def findings(documents: DataFrame) -> DataFrame:
@@ -72,10 +87,19 @@ def findings(documents: DataFrame) -> DataFrame:
     near = lambda i: F.struct(i.alias("place"), *(word(i + d).alias(name) for name, d in (("third", -3), ("second", -2), ("last", -1), ("word", 0), ("next", 1))))
     found = worded.select("doc_id", "key", F.explode(F.transform(places, near)).alias("at")).select("doc_id", "key", "at.*")
 
-    assigned = F.regexp_extract("word", _ASSIGNED, 2)
-    name = F.when(assigned != "", F.regexp_extract("word", _ASSIGNED, 1)).otherwise(F.regexp_extract("last", f"^({_NAME}){_SIGN}$", 1))
-    bare = F.regexp_extract("word", _BARE_WORD, 0)
-    value = F.when(assigned != "", F.regexp_replace(assigned, _QUOTES, "")).otherwise(bare)
+    assigned, login = F.regexp_extract("word", _ASSIGNED, 2), F.regexp_extract("word", f"^{_LOGIN}$", 1)
+    name = (
+        F.when(assigned != "", F.regexp_extract("word", _ASSIGNED, 1))
+        .when(login != "", "password")
+        .otherwise(F.regexp_extract("last", f"^({_NAME}){_SIGN}$", 1))
+    )
+    whole = F.col("word").rlike(f"^(?:{_PRIVATE_KEY}|{_QUOTED})$")
+    value = (
+        F.when(assigned != "", F.regexp_replace(assigned, _QUOTES, ""))
+        .when(login != "", login)
+        .when(whole, F.regexp_replace("word", _QUOTES, ""))
+        .otherwise(F.regexp_extract("word", _BARE_WORD, 0))
+    )
     valued = found.select("*", name.alias("name"), value.alias("value")).where(F.length("value") >= 6).where(mixed(F.col("value")) | F.col("name").rlike(CREDENTIAL))
     size = F.length("value")
     share = lambda rest: 1 - F.length(F.regexp_replace(F.lower("value"), rest, "")) / size
