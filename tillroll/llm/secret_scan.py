@@ -6,8 +6,8 @@ how long a candidate is, how often its characters change kind, how much of it di
 a path, address or e-mail, and which words stand beside it.
 
 The forest learns from labelled findings.  Where no one has labelled any, :func:`rule_labels` labels the plain cases:
-long random values assigned to a credential name are secrets; values in paths and addresses, and values far from any
-credential name, are not.  Everything between is left to the forest.
+keys of a known format and random values assigned to a credential name are secrets; addresses and file paths without
+such a name, and short or regular values far from any, are not.  Everything between is left to the forest.
 
 Null and empty texts have no findings.
 """
@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 from tillroll.llm.near_duplicates import document_key
 
 CREDENTIAL = r"(?i:passw|passphrase|secret|token|api.?key|access.?key|private.?key|credential|auth)"
+#: Keys that are known by their form alone.
+KEY_FORMATS = (
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36}|github_pat_\w{22}|glpat-[\w-]{20}|xox[abeoprs]-[\w-]{10}"
+    r"|[rs]k_(?:live|test)_\w{16}|sk-(?=[\w-]*[0-9])[\w-]{32}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)|-----BEGIN [A-Z0-9 ]*PRIVATE KEY"
+)
+#: Addresses, e-mail addresses, host and file names.
+ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|www\.)|^[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}$|^(?:[\w-]+\.)+[a-z]{2,}(?:[:/]|$)"
 #: Words that names, addresses and file paths are made of.
 DICTIONARY = (
     "about", "account", "admin", "archive", "article", "author", "block", "build", "cache", "class", "client", "code", "com", "config",
@@ -38,6 +45,7 @@ LABELLED_FINDINGS = 20_000
 
 FEATURES = (
     "length", "digit_share", "transitions", "distinct_share", "dictionary_coverage", "in_path", "assigned", "credential_name", "credential_near",
+    "known_key",
 )
 
 # Repeated groups are possessive, as others overflow the stack on long texts.
@@ -104,6 +112,9 @@ def findings(documents: DataFrame) -> DataFrame:
     size = F.length("value")
     share = lambda rest: 1 - F.length(F.regexp_replace(F.lower("value"), rest, "")) / size
     changes = F.size(F.split("value", r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) - 1
+    known_key = F.col("value").rlike(KEY_FORMATS)
+    # Keys may hold slashes as well, but their characters change kind more often than those of a path.
+    path = F.col("value").contains("/") & (F.col("value").rlike(r"\.[A-Za-z][A-Za-z0-9]{0,4}$") | (changes / size < 0.15))
     flag = lambda condition: condition.cast("double")
     return valued.select(
         "doc_id", "key", "place", "name", "value",
@@ -112,23 +123,27 @@ def findings(documents: DataFrame) -> DataFrame:
         (changes / size).alias("transitions"),
         (F.size(F.array_distinct(F.split("value", ""))) / size).alias("distinct_share"),
         share("|".join(DICTIONARY)).alias("dictionary_coverage"),
-        flag(F.col("value").rlike(r"[@/]|\.[A-Za-z]{2,}")).alias("in_path"),
+        flag(~known_key & (F.col("value").rlike(ADDRESS) | path)).alias("in_path"),
         flag(F.col("name") != "").alias("assigned"),
         flag(F.col("name").rlike(CREDENTIAL)).alias("credential_name"),
         flag(F.concat_ws(" ", "third", "second", "last", "next").rlike(CREDENTIAL)).alias("credential_near"),
+        flag(known_key).alias("known_key"),
     )
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
     """``found`` with ``is_secret`` (1 or 0) where the case is plain; the rest is left out."""
-    plain_secret = "credential_name = 1 and length >= 16 and in_path = 0 and transitions >= 0.15 and dictionary_coverage < 0.3"
-    plain_text = "in_path = 1 or (credential_name = 0 and credential_near = 0)"
+    random = "transitions >= 0.15 and dictionary_coverage < 0.3"
+    plain_secret = f"known_key = 1 or (credential_name = 1 and length >= 8 and in_path = 0 and {random})"
+    plain_text = f"credential_name = 0 and (in_path = 1 or (credential_near = 0 and (length < 16 or not ({random}))))"
     return found.withColumn("is_secret", F.when(F.expr(plain_secret), 1.0).when(F.expr(plain_text), 0.0)).where("is_secret is not null")
 
 
 def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
     """``found`` with ``secret_probability`` from a forest fitted on ``labelled`` (features and ``is_secret``).
 
+    Keys of a known format are secrets whatever the forest has seen.
+
     With labels of one kind only there is nothing to tell apart, and every finding gets that label; with none, all
     findings count as secrets.
     """
@@ -142,7 +157,8 @@ def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
     forest = RandomForestClassifier(labelCol="is_secret", weightCol="weight", numTrees=30, maxDepth=6, seed=3)
     model = forest.fit(vectors.transform(picked.withColumn("weight", weight)))
     judged = model.transform(vectors.transform(found))
-    return judged.select(*found.columns, vector_to_array("probability")[1].alias("secret_probability"))
+    probability = F.when(F.col("known_key") == 1, 1.0).otherwise(vector_to_array("probability")[1])
+    return judged.select(*found.columns, probability.alias("secret_probability"))
 
 
 def redact(documents: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
