@@ -131,12 +131,18 @@ def findings(documents: DataFrame) -> DataFrame:
     )
 
 
+_RANDOM = "transitions >= 0.15 and dictionary_coverage < 0.3"
+
+
 def rule_labels(found: DataFrame) -> DataFrame:
     """``found`` with ``is_secret`` (1 or 0) where the case is plain; the rest is left out."""
-    random = "transitions >= 0.15 and dictionary_coverage < 0.3"
-    plain_secret = f"known_key = 1 or (credential_name = 1 and length >= 8 and in_path = 0 and {random})"
-    plain_text = f"credential_name = 0 and (in_path = 1 or (credential_near = 0 and (length < 16 or not ({random}))))"
-    return found.withColumn("is_secret", F.when(F.expr(plain_secret), 1.0).when(F.expr(plain_text), 0.0)).where("is_secret is not null")
+    return found.withColumn("is_secret", _rule_label()).where("is_secret is not null")
+
+
+def _rule_label() -> Column:
+    plain_secret = f"known_key = 1 or (credential_name = 1 and length >= 8 and in_path = 0 and {_RANDOM})"
+    plain_text = f"credential_name = 0 and (in_path = 1 or (credential_near = 0 and (length < 16 or not ({_RANDOM}))))"
+    return F.when(F.expr(plain_secret), 1.0).when(F.expr(plain_text), 0.0)
 
 
 def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -144,12 +150,13 @@ def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Keys of a known format are secrets whatever the forest has seen.
 
-    With labels of one kind only there is nothing to tell apart, and every finding gets that label; with none, all
-    findings count as secrets.
+    With labels of one kind only, or none, there is nothing to learn from.  Then the plain cases of :func:`rule_labels`
+    are judged by rule, and of the others those count as secrets that have a credential name, or are random and near one.
     """
     counts = {row["is_secret"]: row["count"] for row in labelled.groupBy("is_secret").count().collect()}
     if len(counts) < 2:
-        return found.withColumn("secret_probability", F.lit(next(iter(counts), 1.0)))
+        doubtful = F.expr(f"credential_name = 1 or (credential_near = 1 and {_RANDOM})").cast("double")
+        return found.withColumn("secret_probability", F.coalesce(_rule_label(), doubtful))
     share = min(1.0, LABELLED_FINDINGS / sum(counts.values()))
     picked = labelled.where(F.pmod(F.xxhash64("key", "place"), F.lit(1 << 20)) < share * (1 << 20))
     weight = F.when(F.col("is_secret") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * min(counts.values())
