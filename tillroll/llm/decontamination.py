@@ -6,10 +6,12 @@ around every hit the two texts are compared word by word; a run of ``WINDOW`` wo
 ``REPLACED`` of them differ.
 
 Test seeds go to the executors in blocks of at most ``BLOCK_SEEDS``, so that documents are never shuffled, however
-often a passage occurs in them.  Words are runs of letters and digits in lower case.
+often a passage occurs in them.  Words are runs of letters and digits in lower case; in scripts without blanks every
+character is a word.
 
-Null and empty texts overlap with nothing.  Items of fewer words than a run must match in proportion; items shorter
-than the masks are too short to tell a copy from chance and are not searched.
+Null and empty texts overlap with nothing.  Items of fewer words than a run must match in proportion: those of seven
+words or more with one word replaced at most, shorter ones exactly.  They have masks of their own, which documents are
+searched with only if the benchmark has items of that length.  An item of one word is found wherever that word stands.
 """
 
 from __future__ import annotations
@@ -25,13 +27,28 @@ WINDOW, REPLACED = 13, 2
 #: Places of the words that a seed hashes, counted from its start.
 MASKS = ((0, 1, 2, 5, 7, 8), (0, 1, 3, 5, 6, 9))
 BLOCK_SEEDS = 500_000
+#: Characters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 _BEFORE = WINDOW - 1 - min(mask[-1] for mask in MASKS)  # a run may start this many words before a seed in it
 
 
+def short_masks(words: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Masks for an item of fewer words than a run, each with the place in the item where it starts.
+
+    Where one word may be replaced, each mask leaves out another third of the item, so one of them stays whole.
+    """
+    if words * (WINDOW - REPLACED) > (words - 1) * WINDOW:
+        return [(0, tuple(range(words)))]
+    thirds = [range(words * i // 3, words * (i + 1) // 3) for i in range(3)]
+    kept = [[i for i in range(words) if i not in third] for third in thirds]
+    return [(places[0], tuple(i - places[0] for i in places)) for places in kept]
+
+
 def _word_hashes(text: str) -> Column:
     """A hash for every word, after ``_BEFORE`` empty places, so that a run may be cut out around any word."""
-    words = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    spaced = F.trim(F.regexp_replace(F.lower(text), f"({UNSPACED})", " $1 "))
+    words = F.transform(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
     return F.concat(F.array_repeat(F.lit(None).cast("long"), _BEFORE), words)
 
 
@@ -44,21 +61,30 @@ def _around() -> Column:
     return F.slice("hashes", F.col("place") + 1, _BEFORE + WINDOW)
 
 
-def _seeds() -> Column:
+def _seeds(masks: list[tuple[int, ...]]) -> Column:
     """The seeds that start at ``place``, one for each mask."""
     word = lambda i: F.get("hashes", F.col("place") + _BEFORE + i)
-    return F.array(*(F.xxhash64(F.lit(i), *map(word, mask)) for i, mask in enumerate(MASKS)))
+    return F.array(*(F.xxhash64(F.lit(i), *map(word, mask)) for i, mask in enumerate(masks)))
+
 
+def benchmark_seeds(benchmark: DataFrame) -> tuple[DataFrame, list[tuple[int, ...]]]:
+    """``seed, item_id, words, around`` and the masks that the seeds were made with.
 
-def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """``seed, item_id, words, around``: the item's words from the earliest start of a run to its latest end."""
+    ``around`` holds the item's words from the earliest start of a run to its latest end.
+    """
     trimmed = F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     items = benchmark.select("item_id", trimmed.alias("text")).where("text <> ''").select("item_id", _word_hashes("text").alias("hashes"))
-    words = F.size("hashes") - _BEFORE
-    places = items.select("item_id", "hashes", words.alias("words"), _places().alias("place"))
-    seeds = places.select("item_id", "words", "place", _around().alias("around"), F.posexplode(_seeds()).alias("mask", "seed"))
-    length = F.element_at(F.array(*(F.lit(mask[-1] + 1) for mask in MASKS)), F.col("mask") + 1)
-    return seeds.where(F.col("place") + length <= F.col("words")).select("seed", "item_id", "words", "around").distinct()
+    counted = items.withColumn("words", F.size("hashes") - _BEFORE)
+    short = {row["words"]: short_masks(row["words"]) for row in counted.where(F.col("words") < WINDOW).select("words").distinct().collect()}
+    masks = [*MASKS, *sorted({mask for of_length in short.values() for _, mask in of_length} - set(MASKS))]
+    places = counted.select("item_id", "hashes", "words", _places().alias("place"))
+    seeds = places.select("item_id", "words", "place", _around().alias("around"), F.posexplode(_seeds(masks)).alias("mask", "seed"))
+    length = F.element_at(F.array(*(F.lit(mask[-1] + 1) for mask in MASKS)), F.least(F.col("mask") + 1, F.lit(len(MASKS))))
+    wanted = (F.col("mask") < len(MASKS)) & (F.col("place") + length <= F.col("words"))
+    for words, of_length in short.items():
+        for start, mask in of_length:
+            wanted |= (F.col("words") == words) & (F.col("place") == start) & (F.col("mask") == masks.index(mask))
+    return seeds.where(wanted).select("seed", "item_id", "words", "around").distinct(), masks
 
 
 def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,10 +92,11 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``key`` is the :func:`document_key`, and ``first_word`` tells where in the document the first overlap is.
     """
-    seeds = benchmark_seeds(benchmark).checkpoint()
+    seeds, masks = benchmark_seeds(benchmark)
+    seeds = seeds.checkpoint()
     blocks = -(-seeds.count() // BLOCK_SEEDS) or 1
     texts = documents.where("text is not null").select("doc_id", document_key().alias("key"), _word_hashes("text").alias("hashes"))
-    seeded = texts.select("*", _places().alias("place")).select("*", F.explode(_seeds()).alias("seed"))
+    seeded = texts.select("*", _places().alias("place")).select("*", F.explode(_seeds(masks)).alias("seed"))
 
     equal = F.zip_with("near", "around", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     run = lambda start: F.aggregate(F.slice("equal", start, WINDOW), F.lit(0), lambda total, one: total + one)
