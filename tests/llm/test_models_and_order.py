@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import corpus_jobs, hilbert_shards, quality, top_k
+from tillroll.llm import corpus_jobs, hilbert_shards, language_id, quality, top_k
 
 
 def test_held_out_languages_are_right(spark, data_dir):
@@ -17,6 +17,12 @@ def test_held_out_languages_are_right(spark, data_dir):
     assert all_rows > 100 and right > 0.95
 
 
+def test_copies_of_a_text_give_one_passage(spark):
+    rows = [(f"text {'abc'[i % 3]}", "xx") for i in range(1500)] + [("text a", "yy")]
+    passages = language_id.labelled_passages(spark.createDataFrame(rows, "text string, lang string"), per_language=10)
+    assert passages == [("text a", "xx"), ("text a", "yy"), ("text b", "xx"), ("text c", "xx")]
+
+
 def test_grades_tell_good_texts_from_bad(spark):
     good = [f"plain sentence number {i} about rivers and hills" for i in range(150)]
     poor = [f"### {i} $$$ %%% ### {i}" for i in range(60)]

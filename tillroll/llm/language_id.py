@@ -181,16 +181,19 @@ def train(passages: list[tuple[str, str]], rounds: int = 300, length: int = 48,
 def labelled_passages(
     documents: DataFrame, per_language: int = PASSAGES_PER_LANGUAGE, characters: int = PASSAGE_CHARACTERS
 ) -> list[tuple[str, str]]:
-    """About ``per_language`` passages of each language, from documents and places within them picked by hash."""
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    """About ``per_language`` passages of each language, from documents and places within them picked by hash.
+
+    Copies of a text count once for each language.
+    """
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("key"))
+    counts = {row["lang"]: row["texts"] for row in labelled.groupBy("lang").agg(F.count_distinct("key").alias("texts")).collect()}
     if not counts:
         return []
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n))), F.col("lang"))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = labelled.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20))
     places = F.greatest(F.length("text") - characters, F.lit(0)) + 1
     start = (1 + F.pmod(F.xxhash64("text", F.lit(1)), places)).cast("int")
-    passages = picked.select(F.substring("text", start, F.lit(characters)).alias("text"), "lang").collect()
+    passages = picked.select("key", F.substring("text", start, F.lit(characters)).alias("text"), "lang").distinct().collect()
     return sorted((p["text"], p["lang"]) for p in passages)
 
 
