@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality, repeats, secret_scan, token_counts, top_k
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.llm import (
+    byte_bpe, decontamination, hard_negatives, hilbert_shards, language_id, near_duplicates, quality, repeats, repetition, secret_scan,
+    token_alignment, token_counts, top_k,
+)
+from tillroll.session import ensure_checkpoint_dir, work_folder
 from tillroll.sources.tables import read_table
 
 
@@ -124,3 +127,43 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return repeats.without_repeats(documents).select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words, symbols and repetitions of every document; short and repetitive ones are not kept.
+
+    ``base_failed`` marks documents under ten words and those with over a fifth of their words in repeated runs.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    found = documents.select("doc_id", repetition.repetition_column(F.col("text")).alias("r")).select("doc_id", "r.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"), "in_runs", "in_lines")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every vector whose id is divisible by 100: its best rows of the same label, and for each of these the rows of
+    other labels that come closest to it from below.
+
+    Every seventh row gets the next of the ten labels first, so that the table holds some mislabelled rows to be found.
+    """
+    ensure_checkpoint_dir(spark)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), hard_negatives.whole_vector(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0, k)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece BPE line up in every document, and how common its links are."""
+    with open(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as byte_level, open(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as pieces:
+        files = byte_level.read(), pieces.read()
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    stored, counts = token_alignment.aligned_documents(spark, documents, *files, work_folder(spark, "token-alignment"))
+    rated = token_alignment.rated_links(stored, counts)
+    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
+    listed = F.array_join(F.transform("groups", lambda g: F.concat_ws("|", *(F.array_join(g[side].cast("array<string>"), ",") for side in "ab"))), ";")
+    known = stored.select(
+        "row", "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
+        F.size("links").cast("long").alias("n_links"), F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return known.join(rated, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", number("n_best"), number("count_sum"), "groups_sha256")
