@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.portions import portions
+
 UNDETERMINED = "und"
 #: Labelled passages used for training, about this many for each language, each of so many characters.
 PASSAGES_PER_LANGUAGE = 1500
@@ -205,10 +207,10 @@ def language_column(spark: SparkSession, text: Column, tagger: ByteTagger) -> Co
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger = shared.value
         names = np.array([*tagger.languages, UNDETERMINED])
-        for texts in batches:
+        for texts in portions(batches):
             known = [text if text and _has_letter(text) else "" for text in texts.to_pylist()]
             probabilities = tagger.document_probabilities(known)
             best = np.where([bool(text) for text in known], probabilities.argmax(axis=1), len(names) - 1)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(probabilities.max(axis=1).clip(0, 1))], ["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # or Spark would run the network again for every use of the result
