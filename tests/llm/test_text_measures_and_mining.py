@@ -92,7 +92,10 @@ def test_alignment_equals_brute_force(spark, tmp_path):
     byte_level, pieces = open(f"{folder}/byte_bpe_50k.json", encoding="utf-8").read(), open(f"{folder}/piece_bpe_32k.model", "rb").read()
     texts = [*_texts(), "plain <|endoftext|> and <s> </s> <unk>", "東京 naïve\r\n\x00 🙂", "a ▁ b", " two  spaces ", "The quick brown fox, 12345."]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(4, texts[4])], "row_id long, text string")
-    stored, counts = token_alignment.aligned_documents(spark, table, byte_level, pieces, str(tmp_path))
+    aligned = table.select("row_id", F.monotonically_increasing_id().alias("row"), token_alignment.alignment_column(spark, F.col("text"), byte_level, pieces).alias("r"))
+    aligned.select("row", "row_id", "r.*").write.parquet(f"{tmp_path}/aligned")
+    stored = spark.read.parquet(f"{tmp_path}/aligned")
+    counts = token_alignment.link_counts(stored.select(F.explode("links").alias("link")))
     rated = {r["row"]: (r.n_best, r.count_sum) for r in token_alignment.rated_links(stored, counts).collect()}
 
     first, second = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
@@ -119,7 +122,9 @@ def test_alignment_equals_brute_force(spark, tmp_path):
     count = Counter(link for _, links in expected.values() for link in links)
     for row in rows:
         groups, links = expected[row["row"]]
-        assert [(g.a, g.b) for g in row.groups] == groups and [tuple(x) for x in row.links] == links
+        assert row.groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        assert [(link >> 32, link % (1 << 32)) for link in row.links] == links
+        assert (row.n_a, row.n_b) == tuple(sum(len(group[side]) for group in groups) for side in (0, 1))
         best = sum(count[a, b] == max(n for (_, other), n in count.items() if other == b) for a, b in links)
         assert rated.get(row["row"], (0, 0)) == (best, sum(count[x] for x in links))
     assert not expected[next(r["row"] for r in rows if r.row_id == len(_texts()) + 2)][0]

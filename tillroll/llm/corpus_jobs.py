@@ -157,13 +157,16 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """How the tokens of a byte-level BPE and of a piece BPE line up in every document, and how common its links are."""
     with open(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as byte_level, open(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as pieces:
         files = byte_level.read(), pieces.read()
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    stored, counts = token_alignment.aligned_documents(spark, documents, *files, work_folder(spark, "token-alignment"))
-    rated = token_alignment.rated_links(stored, counts)
-    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
-    listed = F.array_join(F.transform("groups", lambda g: F.concat_ws("|", *(F.array_join(g[side].cast("array<string>"), ",") for side in "ab"))), ";")
-    known = stored.select(
-        "row", "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
-        F.size("links").cast("long").alias("n_links"), F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))
+    aligned = read_table(spark, tables_dir, "documents").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", token_alignment.alignment_column(spark, F.col("text"), *files).alias("found"))
+    digest = F.when(F.col("found.n_a") > 0, F.sha2("found.groups", 256)).otherwise("")
+    folder = work_folder(spark, "token-alignment")
+    aligned.select("row", "doc_id", "found.n_a", "found.n_b", "found.links", digest.alias("groups_sha256")).write.parquet(f"{folder}/aligned")
+    stored = spark.read.parquet(f"{folder}/aligned")
+    token_alignment.link_counts(stored.select(F.explode("links").alias("link"))).write.parquet(f"{folder}/links")
+    rated = token_alignment.rated_links(stored, spark.read.parquet(f"{folder}/links"))
     number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    # A link is where both tokenizers cut, which is also the end of a group.
+    n_links = F.size("links").cast("long")
+    known = stored.select("row", "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "groups_sha256")
     return known.join(rated, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", number("n_best"), number("count_sum"), "groups_sha256")

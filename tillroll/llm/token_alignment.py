@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -90,18 +91,33 @@ def _pair_of(byte_level: str, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def _lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+def written(groups: tuple[np.ndarray, np.ndarray], ids: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All groups as one run of characters, ``a,a|b;a|b,b``, and where each group ends there, its ``;`` included."""
+    group, ids = np.concatenate(groups), np.concatenate(ids)
+    side = np.repeat([0, 1], [len(g) for g in groups])
+    order = np.argsort(2 * group + side, kind="stable")
+    group, side, ids = group[order], side[order], ids[order].astype(np.int64)
+    powers = 10 ** np.arange(len(str(ids.max(initial=0))) - 1, -1, -1)
+    signs = np.empty((len(ids), len(powers) + 1), np.uint8)
+    signs[:, :-1] = ids[:, None] // powers % 10 + ord("0")
+    last = np.append(group[1:] != group[:-1], True)[: len(ids)]
+    turn = np.append(side[1:] != side[:-1], True)[: len(ids)]
+    signs[:, -1] = np.where(last, ord(";"), np.where(turn, ord("|"), ord(",")))
+    shown = np.ones(signs.shape, bool)
+    shown[:, :-2] = ids[:, None] >= powers[:-1]
+    return signs[shown], np.cumsum(shown.sum(axis=1))[last]
 
 
 def alignment_column(spark: SparkSession, text: Column, byte_level: str, pieces: bytes) -> Column:
-    """``groups: array<struct<a, b>>`` with the token ids of each group, and ``links: array<struct<a, b>>``.
+    """``struct<n_a, n_b, groups, links>`` of each whole text.
 
-    ``byte_level`` is the content of a tokenizer file, ``pieces`` that of a model file; both are sent to the executors.
+    ``groups`` lists the token ids of every group in order, as in ``5,17|9;3|2,80``: those of the first tokenizer, then those
+    of the second.  ``links`` has a number for each link, which :func:`link_ids` takes apart.  ``byte_level`` is the content of a
+    tokenizer file, ``pieces`` that of a model file; both are sent to the executors.
     """
     shared = spark.sparkContext.broadcast((byte_level, pieces))
 
-    @F.arrow_udf("groups array<struct<a: array<int>, b: array<int>>>, links array<struct<a: int, b: int>>")
+    @F.arrow_udf("n_a bigint, n_b bigint, groups string, links array<bigint>")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for every core
         pair = _pair_of(*shared.value)
@@ -109,45 +125,43 @@ def alignment_column(spark: SparkSession, text: Column, byte_level: str, pieces:
         for texts in portions(batches):
             found = pair.encode([text or "" for text in texts.to_pylist()])
             # Both tokenizers cover every text from end to end, so all texts together are one line of bytes.
-            ids = [np.fromiter((i for one in side for i in one), np.int32) for side in found]
-            a_ends, b_ends = (np.cumsum(size[i]) for size, i in zip(sizes, ids))
-            group = groups_of(a_ends, b_ends)
-            a, b = overlaps(a_ends, b_ends)
-            linked = a_ends[a] == b_ends[b]
-            a, b = a[linked], b[linked]
-            count = int(group[0][-1]) + 1 if len(group[0]) else 0
-            members = [_lists(np.searchsorted(g, np.arange(count), side="right"), pa.array(i)) for g, i in zip(group, ids)]
-            tokens = np.cumsum([len(one) for one in found[0]])  # first tokenizer's tokens up to each text's end
-            before = np.append(0, group[0] + 1)[tokens]  # groups up to there
-            groups = _lists(before, pa.StructArray.from_arrays(members, ["a", "b"]))
-            links = _lists(np.searchsorted(a, tokens), pa.StructArray.from_arrays([pa.array(ids[0][a]), pa.array(ids[1][b])], ["a", "b"]))
-            yield pa.StructArray.from_arrays([groups, links], ["groups", "links"])
+            ids = tuple(np.fromiter(chain.from_iterable(side), np.int32) for side in found)
+            counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in found]
+            ends = [np.cumsum(size[i]) for size, i in zip(sizes, ids)]
+            a, b = overlaps(*ends)
+            together = ends[0][a] == ends[1][b]
+            a, b = a[together], b[together]
+            groups = groups_of(*ends)
+            signs, group_ends = written(groups, ids)
+            until = np.cumsum(counts[0])  # tokens up to each text's end
+            line = signs.tobytes()
+            cuts = np.append(0, np.append(0, group_ends)[np.append(0, groups[0] + 1)[until]])
+            yield pa.StructArray.from_arrays(
+                [
+                    *map(pa.array, counts),
+                    pa.array([line[i : max(i, j - 1)].decode("ascii") for i, j in zip(cuts, cuts[1:])], pa.string()),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.searchsorted(a, until)), pa.int32()), pa.array(ids[0][a].astype(np.int64) << 32 | ids[1][b])),
+                ],
+                ["n_a", "n_b", "groups", "links"],
+            )
 
     return align(text)
 
 
-def link_counts(links: DataFrame) -> DataFrame:
-    """``a, b, count, is_best`` of every different link in ``links`` (a, b); the best of a ``b`` are those of its highest count."""
-    counts = links.groupBy("a", "b").count()
-    highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
-    return counts.join(highest, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("is_best"))
-
+def link_ids(link: Column) -> tuple[Column, Column]:
+    """The two token ids that a link joins."""
+    return F.shiftright(link, 32).cast("int"), link.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-def aligned_documents(spark: SparkSession, documents: DataFrame, byte_level: str, pieces: bytes, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Align the column ``text`` of ``documents`` once and store the result in the new ``folder``.
 
-    Returns the documents with ``row, groups, links`` instead of the text, and the :func:`link_counts` of the whole corpus.
-    """
-    aligned = documents.withColumn("aligned", alignment_column(spark, F.col("text"), byte_level, pieces))
-    columns = [c for c in documents.columns if c != "text"]
-    aligned.select(F.monotonically_increasing_id().alias("row"), *columns, "aligned.*").write.parquet(f"{folder}/aligned")
-    stored = spark.read.parquet(f"{folder}/aligned")
-    link_counts(stored.select(F.inline("links"))).write.parquet(f"{folder}/link-counts")
-    return stored, spark.read.parquet(f"{folder}/link-counts")
+def link_counts(links: DataFrame) -> DataFrame:
+    """``link, count, is_best`` of every different ``link``; the best of a token of the second tokenizer have its highest count."""
+    counts = links.groupBy("link").count().withColumn("b", link_ids(F.col("link"))[1])
+    highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
+    return counts.join(highest, "b").select("link", "count", (F.col("count") == F.col("highest")).alias("is_best"))
 
 
-def rated_links(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """``row, n_best, count_sum`` of every stored row with links: how many are a best one, and the sum of all their counts."""
+def rated_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row, n_best, count_sum`` for every ``row`` of ``aligned`` that has ``links``: how many are a best one, and their counts' sum."""
     known = F.broadcast(counts) if counts.count() <= BROADCAST_LINKS else counts
-    rated = stored.select("row", F.inline("links")).join(known, ["a", "b"])
+    rated = aligned.select("row", F.explode("links").alias("link")).join(known, "link")
     return rated.groupBy("row").agg(F.count_if("is_best").alias("n_best"), F.sum("count").alias("count_sum"))
