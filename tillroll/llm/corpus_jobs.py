@@ -155,8 +155,8 @@ def mined_negatives(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
 
 def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level BPE and of a piece BPE line up in every document, and how common its links are."""
-    with open(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as byte_level, open(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as pieces:
-        files = byte_level.read(), pieces.read()
+    with open(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as pieces:
+        files = token_counts.read_tokenizer(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir)), pieces.read()
     aligned = read_table(spark, tables_dir, "documents").select(
         F.monotonically_increasing_id().alias("row"), "doc_id", token_alignment.alignment_column(spark, F.col("text"), *files).alias("found"))
     digest = F.when(F.col("found.n_a") > 0, F.sha2("found.groups", 256)).otherwise("")

@@ -13,18 +13,19 @@ repeated rows get equal results.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from tillroll.llm.byte_bpe import SPLIT_PATTERN
 from tillroll.llm.portions import portions
 
 #: Largest number of different links that every executor gets a copy of; more are joined by a shuffle.
@@ -42,23 +43,27 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """A byte-level BPE of the ``tokenizers`` library and a ``sentencepiece`` model that puts a space before each text."""
+    """A byte-level BPE, given as a file of the ``tokenizers`` library, and a ``sentencepiece`` model that puts a space before each text."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.first, self.second = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.first.encode_special_tokens = True
-        alphabet = byte_level_alphabet()
-        entries = map(self.first.id_to_token, range(self.first.get_vocab_size()))
-        self.first_bytes = [bytes(alphabet[c] for c in entry) for entry in entries]
-        self.second_bytes = [
-            bytes([int(self.second.id_to_piece(i)[1:-1], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self.second.get_piece_size())
-        ]
+        settings, alphabet = json.loads(byte_level), byte_level_alphabet()
+        specials = {token["content"] for token in settings["added_tokens"]}
+        ids = {entry: i for entry, i in settings["model"]["vocab"].items() if entry not in specials}
+        merges = [ids["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in settings["model"]["merges"]]
+        if merges != sorted(merges):
+            raise ValueError("ids have to follow the order of merges")
+        self.first_bytes = {i: bytes(alphabet[c] for c in entry) for entry, i in ids.items()}
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks={b: i for i, b in self.first_bytes.items()}, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=pieces)
+        names = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        self.second_bytes = {
+            i: bytes([int(name[1:-1], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
+        }
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Token ids of both for every text; none where the tokens don't give the text back."""
         spaced = [" " + text if text else "" for text in texts]
-        first = [found.ids for found in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
+        first = [self.first.encode_ordinary(text) for text in spaced]
         second = self.second.encode(texts, num_threads=1)
         for i, text in enumerate(spaced):
             whole = text.encode("utf-8")
@@ -91,21 +96,25 @@ def _pair_of(byte_level: str, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def written(groups: tuple[np.ndarray, np.ndarray], ids: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All groups as one run of characters, ``a,a|b;a|b,b``, and where each group ends there, its ``;`` included."""
-    group, ids = np.concatenate(groups), np.concatenate(ids)
-    side = np.repeat([0, 1], [len(g) for g in groups])
-    order = np.argsort(2 * group + side, kind="stable")
-    group, side, ids = group[order], side[order], ids[order].astype(np.int64)
-    powers = 10 ** np.arange(len(str(ids.max(initial=0))) - 1, -1, -1)
-    signs = np.empty((len(ids), len(powers) + 1), np.uint8)
-    signs[:, :-1] = ids[:, None] // powers % 10 + ord("0")
-    last = np.append(group[1:] != group[:-1], True)[: len(ids)]
-    turn = np.append(side[1:] != side[:-1], True)[: len(ids)]
-    signs[:, -1] = np.where(last, ord(";"), np.where(turn, ord("|"), ord(",")))
-    shown = np.ones(signs.shape, bool)
-    shown[:, :-2] = ids[:, None] >= powers[:-1]
-    return signs[shown], np.cumsum(shown.sum(axis=1))[last]
+class GroupWriter:
+    """Writes groups of token ids as text, by a table of the digits of every id below ``ids``."""
+
+    def __init__(self, ids: int):
+        numbers = np.arange(ids)[:, None]
+        powers = 10 ** np.arange(len(str(ids)) - 1, -1, -1)
+        self.signs = np.pad(numbers // powers % 10 + ord("0"), ((0, 0), (0, 1))).astype(np.uint8)
+        self.shown = np.pad(numbers >= powers, ((0, 0), (0, 1)), constant_values=True)
+        self.shown[:, -2] = True  # the last digit of 0
+
+    def write(self, groups: tuple[np.ndarray, np.ndarray], ids: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All groups as one run of characters, ``a,a|b;a|b,b;``, and where each group ends there."""
+        key = np.concatenate([2 * groups[0], 2 * groups[1] + 1])
+        order = np.argsort(key, kind="stable")
+        key, numbers = key[order], np.concatenate(ids)[order]
+        signs, shown = self.signs[numbers], self.shown[numbers]
+        step = np.diff(key, append=key[-1:] + 1)
+        signs[:, -1] = np.frombuffer(b",|;", np.uint8)[np.where(step == 0, 0, 1 + (key & 1))]
+        return signs[shown], np.cumsum(shown.sum(axis=1))[(step > 0) & (key & 1 == 1)]
 
 
 def alignment_column(spark: SparkSession, text: Column, byte_level: str, pieces: bytes) -> Column:
@@ -119,9 +128,11 @@ def alignment_column(spark: SparkSession, text: Column, byte_level: str, pieces:
 
     @F.arrow_udf("n_a bigint, n_b bigint, groups string, links array<bigint>")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for every core
         pair = _pair_of(*shared.value)
-        sizes = [np.fromiter(map(len, b), np.int64, len(b)) for b in (pair.first_bytes, pair.second_bytes)]
+        sizes = [np.zeros(max(known) + 1, np.int64) for known in (pair.first_bytes, pair.second_bytes)]
+        for size, known in zip(sizes, (pair.first_bytes, pair.second_bytes)):
+            size[list(known)] = list(map(len, known.values()))
+        writer = GroupWriter(max(map(len, sizes)))
         for texts in portions(batches):
             found = pair.encode([text or "" for text in texts.to_pylist()])
             # Both tokenizers cover every text from end to end, so all texts together are one line of bytes.
@@ -132,7 +143,7 @@ def alignment_column(spark: SparkSession, text: Column, byte_level: str, pieces:
             together = ends[0][a] == ends[1][b]
             a, b = a[together], b[together]
             groups = groups_of(*ends)
-            signs, group_ends = written(groups, ids)
+            signs, group_ends = writer.write(groups, ids)
             until = np.cumsum(counts[0])  # tokens up to each text's end
             line = signs.tobytes()
             cuts = np.append(0, np.append(0, group_ends)[np.append(0, groups[0] + 1)[until]])
