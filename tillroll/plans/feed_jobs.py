@@ -12,7 +12,7 @@ from tillroll.operators.marks import (
     sales_mark_value,
 )
 from tillroll.operators.scd import HISTORY_DDL, employee_batches, merge_history
-from tillroll.plans import views
+from tillroll.plans import corrected_fact, views
 from tillroll.plans.storage import BATCH
 from tillroll.plans.warehouse import LoadRun, load_warehouse, open_warehouse
 from tillroll.plans.warehouse_jobs import FULL_LOAD_TS
@@ -41,6 +41,16 @@ def stage_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stage(spark, tables_dir, OFFLINE)
 
 
+def corrected_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after staging every delivered file, each corrected line in place of its earlier versions."""
+    wh = open_warehouse(spark, work_folder(spark, "corrected"))
+    run = LoadRun(wh, 1, FULL_LOAD_TS, None)
+    for feed in (ONLINE, OFFLINE):
+        run.stage(feed, read_feed_rows(spark, tables_dir, feed))
+    corrected_fact.publish(wh, 1)
+    return corrected_fact.corrected_sales(wh)
+
+
 def stage_bulk(spark: SparkSession, tables_dir: str, load_ts: str = "2024-01-01 00:00:00") -> DataFrame:
     """Bootstrap copy of the whole online feed, repeats kept, stamped with ``load_ts``."""
     wh = open_warehouse(spark, work_folder(spark, "staging"))

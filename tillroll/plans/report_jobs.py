@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import analytics, approx, baskets, feed_checks, reports
+from tillroll.operators import analytics, approx, assortment, baskets, customers_over_time, feed_checks, reports
 from tillroll.operators.entities import customers_entity
 from tillroll.operators.lines import distinct_lines
 from tillroll.operators.sales import sale_lines
@@ -114,6 +114,18 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int
     return analytics.monthly_revenue_forecast(_sales(spark, tables_dir), horizon)
 
 
+def customer_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers_over_time.customer_segment_migration(_sales(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers_over_time.customer_cohort_retention(_sales(spark, tables_dir))
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str, a_below: float = 0.8, b_below: float = 0.95) -> DataFrame:
+    return assortment.product_abc_classes(_sales(spark, tables_dir), a_below, b_below)
+
+
 def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.new_customers_by_month(_sales(spark, tables_dir))
 

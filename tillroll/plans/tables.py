@@ -15,6 +15,12 @@ def _strings(cols) -> str:
     return ", ".join(f"{c} string" for c in cols)
 
 
+_CORRECTED_SALE = (
+    "channel string, line_id string, order_id bigint, event_dt date, customer string, product string, payment string, store string, "
+    "delivery string, employee string, quantity int, sale_price decimal(10,2), total_price decimal(10,2), discount double, "
+    "refresh_dt timestamp_ntz, n_replaced bigint"
+)
+
 TABLES: dict[str, TableSpec] = {
     "src_sales_online": TableSpec(f"{_strings(ONLINE_COLUMNS)}, refresh_dt timestamp_ntz", ("sale_month",)),
     "src_sales_offline": TableSpec(f"{_strings(OFFLINE_COLUMNS)}, refresh_dt timestamp_ntz", ("sale_month",)),
@@ -109,6 +115,9 @@ TABLES: dict[str, TableSpec] = {
         f"fct_discount double, sale_src_id string, {LINEAGE_STAR}",
         ("month",),
     ),
+    "fct_sales_corrected": TableSpec(_CORRECTED_SALE, ("sale_month",)),
+    "fct_sales_replaced": TableSpec(_CORRECTED_SALE, ("sale_month",)),
+    "mta_published_months": TableSpec("sale_month string"),
     "mta_incremental_load": TableSpec(
         "source_table_name string, target_table_name string, procedure_name string, latest_load_ts timestamp_ntz"
     ),
