@@ -138,7 +138,7 @@ def test_quality_checks_pass_clean_and_fail_damaged(spark, feeds):
     staged = (wh.current("src_sales_online"), wh.current("src_sales_offline"))
     missing = quality.check_missing_rows(*staged, tables)
     assert {r.table_name: r.n_rows for r in missing.collect()} == {t: 0 for t in quality.MISSING_TABLES}
-    dups = {r.table_name: r for r in quality.check_duplicate_keys(tables).collect()}
+    dups = {r.table_name: r for r in quality.check_duplicate_keys(quality.duplicate_key_detail(tables)).collect()}
     assert dups["fct_sales_dd"].duplicate_values == "NO DUPLICATES"
     assert dups["ce_sales"].n_rows == 1 and dups["ce_sales"].duplicate_values == "{2}"
     assert all(r.n_orphans == 0 for r in quality.check_foreign_keys(tables).collect())
@@ -147,7 +147,7 @@ def test_quality_checks_pass_clean_and_fail_damaged(spark, feeds):
     damaged["ce_brands"] = tables["ce_brands"].where(F.col("brand_id") != 1)
     damaged["ce_payment_methods"] = tables["ce_payment_methods"].unionByName(
         tables["ce_payment_methods"].where(F.col("payment_method_id") == 1).withColumn("payment_method_id", F.lit(99).cast("bigint")))
-    summary = quality.check_summary(quality.check_missing_rows(*staged, damaged), quality.check_duplicate_keys(damaged))
+    summary = quality.check_summary(quality.check_missing_rows(*staged, damaged), quality.check_duplicate_keys(quality.duplicate_key_detail(damaged)))
     status = {r.test_name: (r.failures, r.test_status) for r in summary.collect()}
     assert status["mta_missing_data_test"] == (2, "TEST FAILED")
     assert status["mta_unique_data_test"][1] == "TEST FAILED"

@@ -41,11 +41,13 @@ def assign_keys(
     spark = new.sparkSession
     n = _buckets(spark)
     if ordered:
-        # Range bounds are sampled anew by every evaluation, so the buckets are stored before they are used twice.
-        ensure_checkpoint_dir(spark)
-        bucketed = new.repartitionByRange(n, *order).withColumn("_b", F.spark_partition_id()).checkpoint()
+        bucketed = new.repartitionByRange(n, *order).withColumn("_b", F.spark_partition_id())
     else:
         bucketed = new.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(n)).cast("int"))
+    # The rows are used twice, for the counts and for the numbering.  They are stored in between: whatever made them runs
+    # once, and range bounds, which every evaluation samples anew, stay the same.
+    ensure_checkpoint_dir(spark)
+    bucketed = bucketed.checkpoint()
     within = Window.partitionBy("_b").orderBy(*order)
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     counts = numbered.groupBy("_b").agg(F.max("_rn").alias("_n"))

@@ -12,10 +12,12 @@ loop of driver-side counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import composite_key
+from tillroll.functions.text import clean, composite_key
 from tillroll.schemas import ONLINE, Feed
 
 MISSING_TABLES = (
@@ -56,84 +58,58 @@ SRC_IDS = {
 }
 
 
-def _per_feed_expected(online: DataFrame, offline: DataFrame) -> DataFrame:
-    """Expected row counts of per-feed entities and sales, one aggregate pass per feed."""
-    def distinct_count(c: Column) -> Column:
-        return F.count_distinct(c)
-
-    on = online.agg(
-        distinct_count(composite_key("province_id", "town_id", "district_id", "delivery_address")).alias("ce_addresses"),
-        distinct_count(F.col("category_id")).alias("ce_product_categories"),
-        distinct_count(F.when(F.col("subcategory_id").isNotNull(), composite_key("category_id", "subcategory_id"))).alias(
-            "ce_product_subcategories"),
-        distinct_count(F.col("brand")).alias("ce_brands"),
-        distinct_count(F.col("delivery_method")).alias("ce_delivery_methods"),
-        distinct_count(F.col("item_id")).alias("ce_products"),
-        distinct_count(F.col("client_id")).alias("ce_customers"),
-        distinct_count(F.col("order_id")).alias("ce_deliveries"),
-        distinct_count(F.col("payment_method")).alias("ce_payment_methods"),
-        F.lit(0).cast("bigint").alias("ce_employees_scd"),
-        distinct_count(F.col("shop_online_address")).alias("ce_stores"),
-        F.count(F.lit(1)).alias("ce_sales"),
-    )
-    off = offline.agg(
-        distinct_count(F.col("shop_name")).alias("ce_addresses"),
-        distinct_count(F.col("category_id")).alias("ce_product_categories"),
-        distinct_count(F.when(F.col("subcategory_id").isNotNull(), composite_key("category_id", "subcategory_id"))).alias(
-            "ce_product_subcategories"),
-        distinct_count(F.col("brand")).alias("ce_brands"),
-        F.lit(0).cast("bigint").alias("ce_delivery_methods"),
-        distinct_count(F.col("item_id")).alias("ce_products"),
-        distinct_count(F.col("client_id")).alias("ce_customers"),
-        F.lit(0).cast("bigint").alias("ce_deliveries"),
-        distinct_count(F.col("payment_method")).alias("ce_payment_methods"),
-        distinct_count(F.col("emp_id")).alias("ce_employees_scd"),
-        distinct_count(F.col("shop_name")).alias("ce_stores"),
-        F.count(F.lit(1)).alias("ce_sales"),
-    )
-    both = on.unionByName(off)
-    cols = [c for c in both.columns]
-    summed = both.agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-    return summed.select(F.explode(F.map_from_arrays(
-        F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols]))).alias("table_name", "expected"))
-
-
-def _place_expected(online: DataFrame, offline: DataFrame) -> DataFrame:
-    na = F.lit(NA_TEXT)
+def _natural_keys(online: DataFrame, offline: DataFrame) -> list[tuple[str, DataFrame, Column]]:
+    """(table, staged lines, natural key) for every table and feed; a line without the key adds nothing."""
+    subcategory = F.when(F.col("subcategory_id").isNotNull(), composite_key("category_id", "subcategory_id"))
+    keys = []
+    for lines in (online, offline):
+        keys += [
+            ("ce_product_categories", lines, F.col("category_id")), ("ce_product_subcategories", lines, subcategory),
+            ("ce_brands", lines, F.col("brand")), ("ce_products", lines, F.col("item_id")),
+            ("ce_customers", lines, F.col("client_id")), ("ce_payment_methods", lines, F.col("payment_method")),
+        ]
+    keys += [
+        ("ce_addresses", online, composite_key("province_id", "town_id", "district_id", "delivery_address")),
+        ("ce_delivery_methods", online, F.col("delivery_method")), ("ce_deliveries", online, F.col("order_id")),
+        ("ce_stores", online, F.col("shop_online_address")),
+        ("ce_addresses", offline, F.col("shop_name")), ("ce_stores", offline, F.col("shop_name")),
+        ("ce_employees_scd", offline, F.col("emp_id")),
+    ]
     places = online.select("province", "town", "district").unionByName(offline.select("province", "town", "district"))
-    agg = places.agg(
-        F.count_distinct(F.upper("province")).alias("ce_provinces"),
-        F.count_distinct(F.when(F.col("town").isNotNull(), F.struct(F.coalesce(F.upper("province"), na), F.upper("town")))).alias("ce_towns"),
-        F.count_distinct(F.when(F.col("district").isNotNull(), F.struct(
-            F.coalesce(F.upper("province"), na), F.coalesce(F.upper("town"), na), F.upper("district")))).alias("ce_districts"),
-    )
-    cols = agg.columns
-    return agg.select(F.explode(F.map_from_arrays(
-        F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols]))).alias("table_name", "expected"))
+    province, town = clean("province"), clean("town")
+    return keys + [
+        ("ce_provinces", places, F.upper("province")),
+        ("ce_towns", places, F.when(F.col("town").isNotNull(), F.struct(province, town))),
+        ("ce_districts", places, F.when(F.col("district").isNotNull(), F.struct(province, town, F.upper("district")))),
+    ]
 
 
-NA_TEXT = "n. a."
+def expected_rows(online: DataFrame, offline: DataFrame) -> DataFrame:
+    """``table_name, expected``: how many rows the staged lines give each table of the normalised layer and of the star.
+
+    Every key is counted on its own, which reads its columns only and shuffles each different value once per task.
+    """
+    parts = [lines.agg(F.count_distinct(key).alias("n")).select(F.lit(table).alias("table_name"), "n")
+             for table, lines, key in _natural_keys(online, offline)]
+    parts += [lines.agg(F.count("*").alias("n")).select(F.lit("ce_sales").alias("table_name"), "n") for lines in (online, offline)]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.sum("n").cast("bigint").alias("expected"))
+    # A star table copies a normalised one, so it expects as many rows.
+    copies = {table: [table, *(star for star, source in STAR_SOURCE.items() if source == table)] for table in KEYS if table not in STAR_SOURCE}
+    copied = F.create_map(*(x for table, copies_of in copies.items() for x in (F.lit(table), F.array(*map(F.lit, copies_of)))))
+    return counts.select(F.explode(copied[F.col("table_name")]).alias("table_name"), "expected")
 
 
 def check_missing_rows(staged_online: DataFrame, staged_offline: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: distinct natural keys in staging minus rows loaded (unknown members and closed versions excluded)."""
-    expected = _per_feed_expected(staged_online, staged_offline).unionByName(_place_expected(staged_online, staged_offline))
-    star = expected.withColumnRenamed("table_name", "source").join(
-        expected.sparkSession.createDataFrame([(v, k) for k, v in STAR_SOURCE.items()], "source string, table_name string"),
-        "source",
-    ).select("table_name", "expected")
-    expected = expected.unionByName(star)
-    loaded_parts = []
+    """Per table: rows loaded, and the rows that staging gives it minus these (unknown members and closed versions excluded)."""
+    parts = []
     for name in MISSING_TABLES:
         t = tables[name].where(F.col(KEYS[name]) != -1)
         if name in ("ce_employees_scd", "dim_employees_scd"):
             t = t.where(F.col("is_active"))
-        loaded_parts.append(t.agg(F.count(F.lit(1)).alias("loaded")).select(F.lit(name).alias("table_name"), "loaded"))
-    loaded = loaded_parts[0]
-    for p in loaded_parts[1:]:
-        loaded = loaded.unionByName(p)
-    return expected.join(loaded, "table_name", "right").select(
-        "table_name", (F.coalesce("expected", F.lit(0)) - F.col("loaded")).cast("bigint").alias("n_rows"))
+        parts.append(t.agg(F.count("*").alias("n_loaded")).select(F.lit(name).alias("table_name"), "n_loaded"))
+    loaded = reduce(DataFrame.unionByName, parts)
+    return loaded.join(expected_rows(staged_online, staged_offline), "table_name", "left").select(
+        "table_name", "n_loaded", (F.coalesce("expected", F.lit(0)) - F.col("n_loaded")).cast("bigint").alias("n_rows"))
 
 
 def duplicate_key_detail(tables: dict[str, DataFrame]) -> DataFrame:
@@ -156,9 +132,8 @@ def duplicate_key_detail(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: number of duplicated keys and their source ids as '{a,b}', or 'NO DUPLICATES'."""
-    detail = duplicate_key_detail(tables)
+def check_duplicate_keys(detail: DataFrame) -> DataFrame:
+    """Per table of :func:`duplicate_key_detail`: number of duplicated keys and their source ids as '{a,b}', or 'NO DUPLICATES'."""
     per_table = detail.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.concat(F.lit("{"), F.array_join(F.array_sort(F.collect_list("src_id")), ","), F.lit("}")).alias("ids"),

@@ -163,25 +163,38 @@ def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- raw CSV lines ------------------------------------------------------------------
 
+def _read_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
+    lines = read_table(spark, tables_dir, "feed_lines")
+    misfits = raw_lines.quarantine(lines).where("reason = 'field_count'")
+    misfits.write.parquet(f"{work_folder(spark, f'read-{feed.name}')}/quarantine")
+    return raw_lines.read_feed_lines(lines, feed)
+
+
 def read_online_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines.read_feed_lines(read_table(spark, tables_dir, "feed_lines"), ONLINE)
+    """Lines of online files as text columns; lines with a wrong number of fields go to quarantine."""
+    return _read_feed(spark, tables_dir, ONLINE)
 
 
 def read_offline_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines.read_feed_lines(read_table(spark, tables_dir, "feed_lines"), OFFLINE)
+    """Lines of in-store files as text columns; lines with a wrong number of fields go to quarantine."""
+    return _read_feed(spark, tables_dir, OFFLINE)
 
 
 def feed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate every delivered line; stage accepted ones, quarantine rejected ones with their reason."""
+    """Validate every delivered line; stage accepted ones, quarantine rejected ones and log both counts of every file."""
     lines = read_table(spark, tables_dir, "feed_lines")
     root = work_folder(spark, "validation")
-    raw_lines.quarantine(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
+    raw_lines.quarantine(lines).write.parquet(f"{root}/quarantine")
+    verdicts = raw_lines.validate_lines(lines)
+    verdicts.groupBy("file_name").agg(
+        F.count_if(F.col("status") == "ok").alias("n_accepted"), F.count_if(F.col("status") == "rejected").alias("n_rejected")
+    ).write.parquet(f"{root}/file_counts")
     wh = open_warehouse(spark, root)
     run = LoadRun(wh, 1, FULL_LOAD_TS, None)
     for feed in (ONLINE, OFFLINE):
         accepted = raw_lines.accepted_rows(lines, feed).withColumn("arrived_at", F.lit(FULL_LOAD_TS).cast("timestamp_ntz"))
         run.stage(feed, accepted)
-    return raw_lines.validate_lines(lines)
+    return verdicts
 
 
 def csv_increment_load(spark: SparkSession, tables_dir: str, load_ts: str = "2025-03-01 00:00:00") -> DataFrame:

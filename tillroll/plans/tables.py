@@ -112,18 +112,26 @@ TABLES: dict[str, TableSpec] = {
         "sale_surr_id bigint, order_id bigint, event_dt date, customer_id bigint, payment_method_id bigint, "
         "delivery_id bigint, store_id bigint, product_id bigint, employee_id bigint, delivery_fee decimal(10,2), "
         "retail_price decimal(10,2), quantity int, sale_price decimal(10,2), fct_total_price decimal(10,2), "
-        f"fct_discount double, sale_src_id string, {LINEAGE_STAR}",
+        f"fct_discount double, channel string, sale_src_id string, {LINEAGE_STAR}",
         ("month",),
     ),
     "fct_sales_corrected": TableSpec(_CORRECTED_SALE, ("sale_month",)),
     "fct_sales_replaced": TableSpec(_CORRECTED_SALE, ("sale_month",)),
+    "star_sales_cube": TableSpec(
+        "channel string, store string, year_month string, payment_name string, n_lines bigint, n_orders bigint, "
+        "n_customers bigint, units bigint, revenue decimal(20,2)"
+    ),
     "mta_published_months": TableSpec("sale_month string"),
     "mta_incremental_load": TableSpec(
         "source_table_name string, target_table_name string, procedure_name string, latest_load_ts timestamp_ntz"
     ),
     "mta_logs": TableSpec(
-        "log_date timestamp_ntz, procedure_name string, n_records bigint, log_message string, step_no int"
+        "log_date timestamp_ntz, procedure_name string, n_records bigint, log_message string, step_no int, "
+        "started_at timestamp_ntz, ended_at timestamp_ntz"
     ),
+    "mta_missing_data_test": TableSpec("table_name string, n_loaded bigint, n_rows bigint"),
+    "mta_unique_data_test": TableSpec("table_name string, n_rows bigint, duplicate_values string"),
+    "mta_test_status": TableSpec("test_name string, failures bigint, test_status string"),
 }
 
 # The 28 tables a load writes, in load order.

@@ -18,11 +18,12 @@ stay shuffle joins, with skewed partitions split by AQE.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,10 @@ WAVES = (
 )
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 class LoadInterrupted(RuntimeError):
     """Raised when a load is told to stop after a step (used to rehearse restarts)."""
 
@@ -127,7 +132,8 @@ class LoadRun:
         self.load_time = F.lit(load_ts).cast("timestamp_ntz")
         self.stop_after = stop_after
         self.rows: dict[str, int] = {}
-        self.log: list[tuple[str, int, str]] = []
+        self.started: dict[str, datetime] = {}
+        self.log: list[tuple[str, int, str, datetime, datetime]] = []
         self.failed_step: str | None = None
 
     # -- helpers ---------------------------------------------------------
@@ -150,23 +156,32 @@ class LoadRun:
     def save(self, table: str, rows: DataFrame, partitions: dict | None = None, count=None) -> None:
         n = self.wh.write(table, rows, self.b, partitions)
         n = count(n) if count else n
-        self.rows[table] = n
-        self.log.append((table, n, "SUCCESS"))
+        self.record(table, n)
         if self.stop_after == table:
             raise LoadInterrupted(f"stopped after {table}")
 
+    def record(self, step: str, rows: int, message: str = "SUCCESS") -> None:
+        """Note for the log that ``step`` ends now."""
+        now = utc_now()
+        self.rows[step] = rows
+        self.log.append((step, rows, message, self.started.get(step, now), now))
+
     def in_parallel(self, steps: dict[str, Callable[[], None]]) -> None:
         """Run independent steps concurrently (Spark schedules jobs from several threads).
 
         Every step is waited for; then the first failure, if any, is raised.  A load that is to stop after one of the
         steps runs them one by one, so that no later step has run when it stops.
         """
+        def timed(name: str) -> None:
+            self.started[name] = utc_now()
+            steps[name]()
+
         if self.stop_after in steps:
-            for name, step in steps.items():
+            for name in steps:
                 self.failed_step = name
-                step()
+                timed(name)
         with ThreadPoolExecutor(max_workers=min(8, max(1, len(steps)))) as pool:
-            futures = {name: pool.submit(step) for name, step in steps.items()}
+            futures = {name: pool.submit(timed, name) for name in steps}
         failures = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
         self.failed_step = next((n for n, e in failures.items() if not isinstance(e, LoadInterrupted)), None)
         errors = list(failures.values())
@@ -556,6 +571,7 @@ class LoadRun:
             "employee_id", "delivery_fee", "retail_price", "quantity", "sale_price",
             total_price(F.col("sale_price"), F.col("quantity")).alias("fct_total_price"),
             discount(F.col("retail_price"), F.col("sale_price")).alias("fct_discount"),
+            F.when(F.col("source_entity") == ONLINE.source_entity, ONLINE.channel).otherwise(OFFLINE.channel).alias("channel"),
             F.col("sale_id").cast("string").alias("sale_src_id"), F.col("sale_id").alias("_order"),
             *self.lineage(NORMALISED_SYSTEM, "CE_SALES", star=True))
         keyed = assign_keys(rows, "sale_surr_id", max_key(existing, "sale_surr_id"), ["_order"])
@@ -581,14 +597,57 @@ class LoadRun:
         others = current.join(sales.select(*TRIPLE), list(TRIPLE), "left_anti")
         self.save(MARK_STEP, others.unionByName(sales))
 
-    def write_log(self, error: str | None = None, failed_step: str | None = None) -> None:
-        entries = [(t.upper() + "_LOAD", n, msg) for t, n, msg in self.log]
-        if error is not None and failed_step is not None:
-            entries.append((failed_step.upper() + "_LOAD", 0, error))
-        rows = [(datetime.fromisoformat(self.load_ts), p, n, m, i) for i, (p, n, m) in enumerate(entries, 1)]
+    def write_log(self) -> None:
+        """Store what was recorded since the last call, beside the rows that the batch has in the log already."""
+        day = datetime.fromisoformat(self.load_ts)
+        rows = [(day, f"{step.upper()}_LOAD", n, message, i, begin, end) for i, (step, n, message, begin, end) in enumerate(self.log, 1)]
         df = self.wh.spark.createDataFrame(rows, TABLES["mta_logs"].ddl)
         earlier = self.wh.read_all("mta_logs").where(F.col(BATCH) == self.b).select(*df.columns).checkpoint()
         self.wh.write("mta_logs", earlier.unionByName(df), self.b)
+        self.log.clear()
+
+    @contextmanager
+    def failures_logged(self) -> Iterator[None]:
+        """Log a failing step with its error, then let the error go on."""
+        try:
+            yield
+        except LoadInterrupted:
+            raise
+        except Exception as exc:
+            self.record(self.failed_step or MARK_STEP, 0, f"{type(exc).__name__}: {exc}")
+            self.write_log()
+            raise
+
+    # -- whole loads ----------------------------------------------------------
+    def stage_feeds(self, online_rows: DataFrame, offline_rows: DataFrame) -> None:
+        """Stage delivered rows (feed columns, ``file_name``, ``arrived_at``) of both feeds."""
+        with self.failures_logged():
+            self.in_parallel({"src_sales_online": lambda: self.stage(ONLINE, online_rows),
+                              "src_sales_offline": lambda: self.stage(OFFLINE, offline_rows)})
+
+    def load(self, seed_history: DataFrame | None = None) -> LoadResult:
+        """Load what this batch has staged into all other tables; the marks move last."""
+        with self.failures_logged():
+            on, off = self.pending(ONLINE), self.pending(OFFLINE)
+            if on.isEmpty() and off.isEmpty():
+                # Every later step would insert nothing.
+                for name in STEPS:
+                    if name not in self.rows and name != MARK_STEP:
+                        self.record(name, 0)
+                self.advance_marks({ONLINE: on, OFFLINE: off})
+            else:
+                steps = {**self.crosswalk_steps(on, off), **self.entity_steps(on, off), **self.place_steps(on, off),
+                         "ce_employees_scd": lambda: self.employees(off, seed_history),
+                         "ce_sales": lambda: self.sales(on, off),
+                         "fct_sales_dd": self.fact,
+                         MARK_STEP: lambda: self.advance_marks({ONLINE: on, OFFLINE: off})}
+                for wave in WAVES[1:]:
+                    # A table's files are listed when its DataFrame is created, so the star
+                    # steps are built only once the normalised layer of this batch is written.
+                    available = self.star_steps() if wave[0] in STAR_WAVE else steps
+                    self.in_parallel({name: available[name] for name in wave})
+        self.write_log()
+        return LoadResult(self.b, self.load_ts, dict(self.rows))
 
 
 def load_warehouse(
@@ -607,34 +666,5 @@ def load_warehouse(
     is logged with its error and re-raised, leaving the marks where they were.
     """
     run = LoadRun(wh, next_batch(wh), load_ts, stop_after)
-    try:
-        run.in_parallel({"src_sales_online": lambda: run.stage(ONLINE, online_rows),
-                         "src_sales_offline": lambda: run.stage(OFFLINE, offline_rows)})
-        on, off = run.pending(ONLINE), run.pending(OFFLINE)
-        entities = run.entity_steps(on, off)
-        steps = {**run.crosswalk_steps(on, off), **entities, **run.place_steps(on, off),
-                 "ce_employees_scd": lambda: run.employees(off, seed_history),
-                 "ce_sales": lambda: run.sales(on, off),
-                 "fct_sales_dd": run.fact,
-                 MARK_STEP: lambda: run.advance_marks({ONLINE: on, OFFLINE: off})}
-        if on.limit(1).count() == 0 and off.limit(1).count() == 0:
-            # Nothing past the marks: every later step would insert nothing.
-            for name in STEPS:
-                if name not in run.rows and name != MARK_STEP:
-                    run.rows[name] = 0
-                    run.log.append((name, 0, "SUCCESS"))
-            run.advance_marks({ONLINE: on, OFFLINE: off})
-            run.write_log()
-            return LoadResult(run.b, load_ts, dict(run.rows))
-        for wave in WAVES[1:]:
-            # A table's files are listed when its DataFrame is created, so the star
-            # steps are built only once the normalised layer of this batch is written.
-            available = run.star_steps() if wave[0] in STAR_WAVE else steps
-            run.in_parallel({name: available[name] for name in wave})
-    except LoadInterrupted:
-        raise
-    except Exception as exc:  # logged with its text, then re-raised: the load fails loudly
-        run.write_log(error=f"{type(exc).__name__}: {exc}", failed_step=run.failed_step or MARK_STEP)
-        raise
-    run.write_log()
-    return LoadResult(run.b, load_ts, dict(run.rows))
+    run.stage_feeds(online_rows, offline_rows)
+    return run.load(seed_history)

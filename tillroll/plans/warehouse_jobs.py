@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import quality
+from tillroll.operators import quality, star_cube
 from tillroll.operators.lines import distinct_lines
-from tillroll.plans import views
+from tillroll.plans import load_timings, post_load_checks, views
 from tillroll.plans.storage import BATCH, Warehouse
 from tillroll.plans.tables import LOADED_TABLES, TABLES
 from tillroll.plans.warehouse import STEPS, LoadInterrupted, load_warehouse, open_warehouse
 from tillroll.schemas import OFFLINE, ONLINE, SALES_PROCEDURE, SALES_TARGET
-from tillroll.session import work_folder
+from tillroll.session import ensure_checkpoint_dir, work_folder
 from tillroll.sources.tables import read_feed_rows, read_table
 
 FULL_LOAD_TS = "2025-03-01 00:00:00"
@@ -174,7 +174,8 @@ def payments_already_loaded(spark: SparkSession, tables_dir: str, cutoff: str =
 
 def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised sales of a load that starts from the delivered mark log (only lines past the marks)."""
-    key = ("marks", tables_dir)
+    on, off = _feeds(spark, tables_dir)
+    key = ("marks", _input_state(on, off))
     wh = _reuse(spark, key)
     if wh is None:
         wh = open_warehouse(spark, work_folder(spark, "warehouse"))
@@ -183,7 +184,6 @@ def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         sales_marks = log.where(F.col("target_table_name") == SALES_TARGET).withColumn(
             "procedure_name", F.lit(SALES_PROCEDURE))
         wh.write("mta_incremental_load", sales_marks, 0)
-        on, off = _feeds(spark, tables_dir)
         load_warehouse(wh, on, off, FULL_LOAD_TS)
         _loaded[(id(spark), *key)] = wh.root
     sales = wh.read_all("ce_sales").where(F.col(BATCH) == 1)
@@ -284,7 +284,7 @@ def warehouse_incremental_load(spark: SparkSession, tables_dir: str, cutoff: str
 def monthly_fact_publish(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Rows and revenue per stored month partition after an initial and an incremental load."""
     wh = split_warehouse(spark, tables_dir, cutoff)
-    fact = wh.read_all("fct_sales_dd")
+    fact = wh.read_all("fct_sales_dd").where("month is not null")  # sales without a date belong to no month
     return fact.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum("fct_total_price"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
@@ -297,6 +297,22 @@ def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.where(F.col("procedure_name").isin(steps)).select("procedure_name", "n_records", "log_message")
 
 
+def warehouse_load_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes and rows of each step of one whole load, which also join the log of all runs in the session's shared folder."""
+    wh = full_warehouse(spark, tables_dir)
+    timings = load_timings.step_timings(wh, 1)
+    load_timings.remember(timings, f"{ensure_checkpoint_dir(spark).rstrip('/')}/load-timings")
+    return timings.select("procedure_name", "input_lines", "n_records", "minutes")
+
+
+def star_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by channel, store, month and payment method with all subtotals, stored beside the star and read from there."""
+    wh = full_warehouse(spark, tables_dir)
+    cube = star_cube.sales_cube(*(wh.current(t) for t in ("fct_sales_dd", "dim_stores", "dim_payments")))
+    wh.write("star_sales_cube", cube, 1)
+    return wh.current("star_sales_cube")
+
+
 def _table_rows(wh: Warehouse, table: str, upto: int) -> DataFrame:
     return wh.as_of(table, upto)
 
@@ -388,25 +404,19 @@ def warehouse_retry_after_failure(spark: SparkSession, tables_dir: str, steps: S
 
 # -- checks -----------------------------------------------------------------------
 
-def _staged(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return wh.current("src_sales_online"), wh.current("src_sales_offline")
-
-
 def check_missing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = full_warehouse(spark, tables_dir)
-    on, off = _staged(wh)
-    return quality.check_missing_rows(on, off, _tables(wh))
+    """Rows that staging gives each table minus rows loaded; the result is stored beside the tables."""
+    return post_load_checks.missing_rows(full_warehouse(spark, tables_dir)).select("table_name", "n_rows")
 
 
 def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_duplicate_keys(_tables(full_warehouse(spark, tables_dir)))
+    """Natural keys that a table holds more than once; the result is stored beside the tables."""
+    return post_load_checks.duplicate_keys(full_warehouse(spark, tables_dir))
 
 
 def quality_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = full_warehouse(spark, tables_dir)
-    on, off = _staged(wh)
-    tables = _tables(wh)
-    return quality.check_summary(quality.check_missing_rows(on, off, tables), quality.check_duplicate_keys(tables))
+    """Pass or fail of both suites, from their stored results."""
+    return post_load_checks.suite_status(full_warehouse(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
