@@ -99,16 +99,20 @@ def expected_rows(online: DataFrame, offline: DataFrame) -> DataFrame:
     return counts.select(F.explode(copied[F.col("table_name")]).alias("table_name"), "expected")
 
 
-def check_missing_rows(staged_online: DataFrame, staged_offline: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows loaded, and the rows that staging gives it minus these (unknown members and closed versions excluded)."""
+def loaded_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, n_loaded``: rows of every table, unknown members and closed employee versions excluded."""
     parts = []
     for name in MISSING_TABLES:
         t = tables[name].where(F.col(KEYS[name]) != -1)
         if name in ("ce_employees_scd", "dim_employees_scd"):
             t = t.where(F.col("is_active"))
         parts.append(t.agg(F.count("*").alias("n_loaded")).select(F.lit(name).alias("table_name"), "n_loaded"))
-    loaded = reduce(DataFrame.unionByName, parts)
-    return loaded.join(expected_rows(staged_online, staged_offline), "table_name", "left").select(
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_missing_rows(staged_online: DataFrame, staged_offline: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows loaded, and the rows that staging gives it minus these."""
+    return loaded_rows(tables).join(expected_rows(staged_online, staged_offline), "table_name", "left").select(
         "table_name", "n_loaded", (F.coalesce("expected", F.lit(0)) - F.col("n_loaded")).cast("bigint").alias("n_rows"))
 
 

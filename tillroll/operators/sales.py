@@ -60,6 +60,7 @@ def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         "channel": F.lit(feed.channel),
         "source_entity": F.lit(feed.source_entity),
         "line_id": F.col("id"),
+        "line_key": F.xxhash64(*feed.columns),
         "order_id": F.col("order_id"),
         "order_key": F.col("order_id").cast("bigint"),
         "sales_date": F.col("sales_date"),

@@ -15,9 +15,10 @@ next run's number is one more than the last batch with marks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,11 +27,22 @@ class TableSpec:
     ddl: str
     partitions: tuple[str, ...] = ()
     snapshot: bool = False
+    #: Columns that tell a row of the table from all others; only tables that have them can lose rows.
+    key: tuple[str, ...] = ()
 
 
 BATCH = "load_batch"
 
 
+def row_key(columns: Iterable[str]) -> list[Column]:
+    """Two hashes, ``k1`` and ``k2``, that stand for the values of ``columns``.
+
+    Hashes pass over NULL, so the second one takes in where the NULLs are.
+    """
+    columns = list(columns)
+    return [F.xxhash64(*columns).alias("k1"), F.xxhash64(*(F.col(c).isNull() for c in columns), *columns).alias("k2")]
+
+
 class Warehouse:
     """A warehouse rooted at a folder the whole cluster can read and write."""
 
@@ -57,15 +69,35 @@ class Warehouse:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
-    def read_all(self, table: str) -> DataFrame:
-        """Every stored row of ``table`` with its batch, or an empty table if never written."""
+    def read_all(self, table: str, upto: int = 1 << 30) -> DataFrame:
+        """Every stored row of ``table`` with its batch, or an empty table if never written.
+
+        Rows that a batch up to ``upto`` took back are left out.
+        """
         if not self.exists(table):
             return self.empty(table)
-        return self.spark.read.schema(self._schema_ddl(table)).parquet(self.path(table))
+        rows = self.spark.read.schema(self._schema_ddl(table)).parquet(self.path(table))
+        if not self.tables[table].key or not self.exists(f"withdrawn/{table}"):
+            return rows
+        gone = self.spark.read.schema(f"_k1 bigint, _k2 bigint, _gone_in int, {BATCH} int").parquet(self.path(f"withdrawn/{table}"))
+        return rows.join(gone.where(F.col(BATCH) <= upto).drop(BATCH), self._is_gone(table), "left_anti")
+
+    def _is_gone(self, table: str) -> Column:
+        k1, k2 = row_key(self.tables[table].key)
+        return (k1 == F.col("_k1")) & (k2 == F.col("_k2")) & (F.col(BATCH) < F.col("_gone_in"))
+
+    def withdraw(self, table: str, rows: DataFrame, batch: int) -> None:
+        """Take back ``rows``, which have the key columns of ``table``, as far as batches before ``batch`` wrote them.
+
+        Only their keys are stored; the files that hold the rows stay as they are.
+        """
+        k1, k2 = row_key(self.tables[table].key)
+        gone = rows.select(k1.alias("_k1"), k2.alias("_k2"), F.lit(batch).alias("_gone_in"), F.lit(batch).alias(BATCH)).distinct()
+        gone.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path(f"withdrawn/{table}"))
 
     def batches(self, table: str, upto: int) -> DataFrame:
         """Rows added by batches up to and including ``upto`` (partition-pruned)."""
-        return self.read_all(table).where(F.col(BATCH) <= upto)
+        return self.read_all(table, upto).where(F.col(BATCH) <= upto)
 
     def state(self, table: str, before: int) -> DataFrame:
         """The table as left by batches before ``before``, without the batch column."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tillroll.operators.conform import DISTRICT, PROVINCE, TOWN, crosswalk_ddl
+from tillroll.operators.quality import KEYS
 from tillroll.operators.scd import HISTORY_DDL
 from tillroll.plans.storage import TableSpec
 from tillroll.schemas import OFFLINE_COLUMNS, ONLINE_COLUMNS
@@ -24,6 +27,9 @@ _CORRECTED_SALE = (
 TABLES: dict[str, TableSpec] = {
     "src_sales_online": TableSpec(f"{_strings(ONLINE_COLUMNS)}, refresh_dt timestamp_ntz", ("sale_month",)),
     "src_sales_offline": TableSpec(f"{_strings(OFFLINE_COLUMNS)}, refresh_dt timestamp_ntz", ("sale_month",)),
+    # Which files delivered which line; k1 and k2 stand for the line.
+    "src_files_online": TableSpec("file_name string, k1 bigint, k2 bigint, arrived_at timestamp_ntz"),
+    "src_files_offline": TableSpec("file_name string, k1 bigint, k2 bigint, arrived_at timestamp_ntz"),
     "t_map_provinces": TableSpec(crosswalk_ddl(PROVINCE)),
     "t_map_towns": TableSpec(crosswalk_ddl(TOWN)),
     "t_map_districts": TableSpec(crosswalk_ddl(DISTRICT)),
@@ -75,7 +81,7 @@ TABLES: dict[str, TableSpec] = {
         "sale_id bigint, order_id bigint, customer_id bigint, payment_method_id bigint, delivery_id bigint, "
         "store_id bigint, product_id bigint, employee_id bigint, event_dt date, delivery_fee decimal(10,2), "
         "retail_price decimal(10,2), quantity int, sale_price decimal(10,2), sale_src_id string, "
-        f"{LINEAGE_3NF}"
+        f"line_key bigint, {LINEAGE_3NF}"
     ),
     "dim_customers": TableSpec(
         "customer_surr_id bigint, first_name string, last_name string, email string, phone_number string, "
@@ -134,6 +140,15 @@ TABLES: dict[str, TableSpec] = {
     "mta_test_status": TableSpec("test_name string, failures bigint, test_status string"),
 }
 
+# What tells rows apart where a delivery can be taken back.
+_ROW_KEYS = {
+    "src_sales_online": ONLINE_COLUMNS, "src_sales_offline": OFFLINE_COLUMNS,
+    "src_files_online": ("file_name",), "src_files_offline": ("file_name",),
+    **{f"t_map_{level.name}s": ("source_entity", level.src_id, *level.match) for level in (PROVINCE, TOWN, DISTRICT)},
+    "dim_time_day": ("date_id",), **{table: (key,) for table, key in KEYS.items() if not TABLES[table].snapshot},
+}
+TABLES |= {table: replace(TABLES[table], key=tuple(key)) for table, key in _ROW_KEYS.items()}
+
 # The 28 tables a load writes, in load order.
 LOADED_TABLES = (
     "src_sales_online", "src_sales_offline",

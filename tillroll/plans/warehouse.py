@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_columns
@@ -36,7 +36,7 @@ from tillroll.operators.lines import distinct_lines
 from tillroll.operators.marks import current_load_marks, past_mark, sales_mark_value, TRIPLE
 from tillroll.operators.sales import discount, total_price, type_lines
 from tillroll.operators.scd import ATTRIBUTES, employee_batches, merge_history
-from tillroll.plans.storage import BATCH, Warehouse
+from tillroll.plans.storage import BATCH, Warehouse, row_key
 from tillroll.plans.tables import LOADED_TABLES, TABLES
 from tillroll.schemas import (
     DEFAULT_DATE, GEO_SYSTEM, MANUAL, NA, NORMALISED_SYSTEM, NOTHING_CONSUMED, OFFLINE, ONLINE,
@@ -44,6 +44,7 @@ from tillroll.schemas import (
 )
 
 STAGING = {ONLINE: "src_sales_online", OFFLINE: "src_sales_offline"}
+FILES = {ONLINE: "src_files_online", OFFLINE: "src_files_offline"}
 MARK_STEP = "mta_incremental_load"
 #: Staging partition of lines whose sale date is missing or not a date; never NULL, which would equal nothing.
 UNDATED = "undated"
@@ -84,6 +85,12 @@ class LoadResult:
     rows: dict[str, int] = field(default_factory=dict)
 
 
+def staging_month() -> Column:
+    """The staging partition of a line."""
+    dated = F.col("sales_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    return F.when(dated, F.substring("sales_date", 1, 7)).otherwise(UNDATED)
+
+
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, TABLES)
 
@@ -113,7 +120,7 @@ def _with_member(rows: DataFrame, existing: DataFrame, member: DataFrame, key: s
     return rows.unionByName(member.join(has, key, "left_anti"), allowMissingColumns=True)
 
 
-def _lookup(df: DataFrame, table: DataFrame, on: list[tuple[str, str]], key: str, as_name: str | None = None) -> DataFrame:
+def resolve(df: DataFrame, table: DataFrame, on: list[tuple[str, str]], key: str, as_name: str | None = None) -> DataFrame:
     """Left join ``table``'s ``key`` by natural columns; a miss resolves to -1."""
     right = table.select(*[F.col(r).alias(f"_r{i}") for i, (_, r) in enumerate(on)], F.col(key).alias("_k"))
     cond = [df[l] == right[f"_r{i}"] for i, (l, _) in enumerate(on)]
@@ -194,15 +201,14 @@ class LoadRun:
     # -- staging ---------------------------------------------------------
     def stage(self, feed: Feed, rows: DataFrame) -> None:
         table = STAGING[feed]
-        dated = F.col("sales_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
-        month = F.when(dated, F.substring("sales_date", 1, 7)).otherwise(UNDATED)
+        self.note_files(feed, rows)
         line_hash = F.xxhash64(*feed.columns)
         lines = distinct_lines(rows, feed)
         # A run that stopped after staging left lines of this batch; a retry with other files must not lose them.
         left_over = self.wh.read_all(table).where(F.col(BATCH) == self.b).select(*feed.columns, "refresh_dt").checkpoint()
         if not left_over.isEmpty():
             lines = lines.unionByName(left_over).groupBy(*feed.columns).agg(F.min("refresh_dt").alias("refresh_dt"))
-        lines = lines.withColumn("sale_month", month).withColumn("_h", line_hash)
+        lines = lines.withColumn("sale_month", staging_month()).withColumn("_h", line_hash)
         # The months a batch touches are few (a file holds its month and some late
         # lines); only those staging partitions are read for the comparison.
         touched = [r[0] for r in lines.select("sale_month").distinct().collect()]
@@ -220,6 +226,14 @@ class LoadRun:
         new = certainly_new.unionByName(hit.join(candidates, same, "left_anti"))
         self.save(table, new.drop("_h"), {"sale_month": F.col("sale_month")})
 
+    def note_files(self, feed: Feed, rows: DataFrame) -> None:
+        """Store which files delivered which lines, so that a file can be taken back later."""
+        if "file_name" not in rows.columns:
+            return
+        noted = self.wh.read_all(FILES[feed]).where(F.col(BATCH) == self.b).drop(BATCH).checkpoint()  # by a run that stopped
+        files = rows.select("file_name", *row_key(feed.columns), "arrived_at").unionByName(noted)
+        self.wh.write(FILES[feed], files.groupBy("file_name", "k1", "k2").agg(F.min("arrived_at").alias("arrived_at")), self.b)
+
     def marks_log(self) -> DataFrame:
         return self.state(MARK_STEP)
 
@@ -268,7 +282,7 @@ class LoadRun:
         xw = self.now("t_map_towns").groupBy(
             F.coalesce("province_src_name", na).alias("province_name"), "town_name").agg(F.min("town_id").alias("_xid"))
         new = new.join(xw, ["province_name", "town_name"], "left")
-        new = _lookup(new, provinces, [("province_name", "province_name")], "province_id")
+        new = resolve(new, provinces, [("province_name", "province_name")], "province_id")
         new = new.select("province_name", "town_name", "province_id",
                          F.coalesce(F.col("_xid").cast("string"), F.lit("-1")).alias("town_src_id"))
         keyed = assign_keys(new, "town_id", max_key(existing, "town_id"), ["province_name", "town_name"])
@@ -291,7 +305,7 @@ class LoadRun:
             F.coalesce("town_src_name", na).alias("town_name"), "district_name",
         ).agg(F.min("district_id").alias("_xid"))
         new = new.join(xw, path, "left")
-        new = _lookup(new, towns, [("province_name", "province_name"), ("town_name", "town_name")], "town_id")
+        new = resolve(new, towns, [("province_name", "province_name"), ("town_name", "town_name")], "town_id")
         new = new.select(*path, "town_id", F.coalesce(F.col("_xid").cast("string"), F.lit("-1")).alias("district_src_id"))
         keyed = assign_keys(new, "district_id", max_key(existing, "district_id"), path)
         rows = keyed.select("*", *self.lineage(GEO_SYSTEM, "T_MAP_DISTRICTS"))
@@ -308,7 +322,7 @@ class LoadRun:
         existing = self.state(table)
         new = candidates.join(existing.select("source_entity", src_id), ["source_entity", src_id], "left_anti")
         for parent_table, parent_key, on, as_name in parents:
-            new = _lookup(new, self.now(parent_table), on, parent_key, as_name)
+            new = resolve(new, self.now(parent_table), on, parent_key, as_name)
         keyed = assign_keys(new, key, max_key(existing, key), ["source_entity", src_id])
         feed_system = F.when(F.col("source_entity") == ONLINE.source_entity, F.lit(ONLINE.source_system)).otherwise(
             F.lit(OFFLINE.source_system))
@@ -391,25 +405,25 @@ class LoadRun:
         branches = []
         for feed, lines in ((ONLINE, on), (OFFLINE, off)):
             typed = type_lines(lines, feed)
-            typed = _lookup(typed, customers, [("source_entity", "source_entity"), ("client_id", "customer_src_id")], "customer_id")
-            typed = _lookup(typed, products, [("source_entity", "source_entity"), ("item_id", "product_src_id")], "product_id")
-            typed = _lookup(typed, payments, [("source_entity", "source_entity"), ("payment_method", "payment_method_src_id")],
+            typed = resolve(typed, customers, [("source_entity", "source_entity"), ("client_id", "customer_src_id")], "customer_id")
+            typed = resolve(typed, products, [("source_entity", "source_entity"), ("item_id", "product_src_id")], "product_id")
+            typed = resolve(typed, payments, [("source_entity", "source_entity"), ("payment_method", "payment_method_src_id")],
                             "payment_method_id")
-            typed = _lookup(typed, stores, [("source_entity", "source_entity"), ("store_src_id", "store_src_id")], "store_id")
+            typed = resolve(typed, stores, [("source_entity", "source_entity"), ("store_src_id", "store_src_id")], "store_id")
             if feed is ONLINE:
                 # Only online lines have a delivery; in-store lines never enter this join,
                 # so their shared -1 cannot pile up in one shuffle partition.
-                typed = _lookup(typed, self.now("ce_deliveries"), [("order_id", "delivery_src_id")], "delivery_id")
+                typed = resolve(typed, self.now("ce_deliveries"), [("order_id", "delivery_src_id")], "delivery_id")
                 typed = typed.withColumn("employee_id", F.lit(-1).cast("bigint"))
             else:
                 staff = self.now("ce_employees_scd").where(F.col("employee_id") != -1).groupBy("employee_src_id").agg(
                     F.max("employee_id").alias("employee_id"))
-                typed = _lookup(typed, staff, [("emp_id", "employee_src_id")], "employee_id")
+                typed = resolve(typed, staff, [("emp_id", "employee_src_id")], "employee_id")
                 typed = typed.withColumn("delivery_id", F.lit(-1).cast("bigint"))
             branches.append(typed.select(
                 F.col("order_key").alias("order_id"), "customer_id", "payment_method_id", "delivery_id", "store_id",
                 "product_id", "employee_id", "event_dt", "delivery_fee", "retail_price", "quantity", "sale_price",
-                F.col("line_id").alias("sale_src_id"),
+                F.col("line_id").alias("sale_src_id"), "line_key",
                 F.lit(feed.source_system).alias("source_system"), F.lit(feed.source_entity).alias("source_entity"),
                 self.load_date.alias("insert_dt"), self.load_date.alias("update_dt"),
             ))
@@ -625,11 +639,14 @@ class LoadRun:
             self.in_parallel({"src_sales_online": lambda: self.stage(ONLINE, online_rows),
                               "src_sales_offline": lambda: self.stage(OFFLINE, offline_rows)})
 
+    def is_idle(self, on: DataFrame, off: DataFrame) -> bool:
+        return on.isEmpty() and off.isEmpty()
+
     def load(self, seed_history: DataFrame | None = None) -> LoadResult:
         """Load what this batch has staged into all other tables; the marks move last."""
         with self.failures_logged():
             on, off = self.pending(ONLINE), self.pending(OFFLINE)
-            if on.isEmpty() and off.isEmpty():
+            if self.is_idle(on, off):
                 # Every later step would insert nothing.
                 for name in STEPS:
                     if name not in self.rows and name != MARK_STEP:

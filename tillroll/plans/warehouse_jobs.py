@@ -18,7 +18,8 @@ from tillroll.operators.lines import distinct_lines
 from tillroll.plans import load_timings, post_load_checks, views
 from tillroll.plans.storage import BATCH, Warehouse
 from tillroll.plans.tables import LOADED_TABLES, TABLES
-from tillroll.plans.warehouse import STEPS, LoadInterrupted, load_warehouse, open_warehouse
+from tillroll.plans.warehouse import STEPS, LoadInterrupted, load_warehouse, next_batch, open_warehouse
+from tillroll.plans.withdrawal import withdraw_file
 from tillroll.schemas import OFFLINE, ONLINE, SALES_PROCEDURE, SALES_TARGET
 from tillroll.session import ensure_checkpoint_dir, work_folder
 from tillroll.sources.tables import read_feed_rows, read_table
@@ -305,6 +306,22 @@ def warehouse_load_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timings.select("procedure_name", "input_lines", "n_records", "minutes")
 
 
+def withdraw_delivered_file(spark: SparkSession, tables_dir: str, file_name: str = "offline_sales_2024_06.csv") -> DataFrame:
+    """Rows per table after loading everything, and after one file has been taken back out."""
+    wh = open_warehouse(spark, work_folder(spark, "withdrawal"))
+    loaded = load_warehouse(wh, *_feeds(spark, tables_dir), FULL_LOAD_TS).batch
+    withdraw_file(wh, file_name, FULL_LOAD_TS)
+    return row_counts(wh, loaded, "rows_before").join(row_counts(wh, next_batch(wh) - 1, "rows_after"), "table_name")
+
+
+def row_counts(wh: Warehouse, batch: int, name: str) -> DataFrame:
+    """Rows per staging, normalised and star table after ``batch``, without unknown members and closed employee versions."""
+    counts = quality.loaded_rows({t: wh.as_of(t, batch) for t in quality.MISSING_TABLES})
+    for table in ("src_sales_online", "src_sales_offline"):
+        counts = counts.unionByName(wh.as_of(table, batch).agg(F.count("*").alias("n_loaded")).select(F.lit(table).alias("table_name"), "n_loaded"))
+    return counts.withColumnRenamed("n_loaded", name)
+
+
 def star_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by channel, store, month and payment method with all subtotals, stored beside the star and read from there."""
     wh = full_warehouse(spark, tables_dir)
