@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import analytics, approx, assortment, baskets, customers_over_time, feed_checks, reports
+from tillroll.operators import analytics, approx, assortment, baskets, customers_over_time, demand, feed_checks, publication_history, reports
 from tillroll.operators.entities import customers_entity
 from tillroll.operators.lines import distinct_lines
-from tillroll.operators.sales import sale_lines
+from tillroll.operators.sales import sale_lines, type_lines
 from tillroll.schemas import OFFLINE, ONLINE
 from tillroll.sources.tables import read_feed_rows
 
@@ -178,3 +178,11 @@ def place_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_email_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_checks.customer_email_changes(distinct_lines(read_feed_rows(spark, tables_dir, ONLINE), ONLINE))
+
+
+def revenue_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publication_history.revenue_as_reported(_sales(spark, tables_dir))
+
+
+def shop_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.shop_demand_forecast(type_lines(distinct_lines(read_feed_rows(spark, tables_dir, OFFLINE), OFFLINE), OFFLINE))
