@@ -45,6 +45,8 @@ TURNS = 2
 SMALL_BUCKET, BLOCK = 24, 2048
 #: Largest number of keys that is sent to every executor; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+#: Rows of ids that one partition takes before they are spread over more.
+PARTITION_ROWS = 500_000
 
 _random = np.random.default_rng(2024)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -182,6 +184,14 @@ def _sized(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def packed(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, about ``n`` of them, in as few partitions as they need; many partitions stay as they are.
+
+    A step that leaves few rows would otherwise go on in as many tasks and shuffle files as the whole corpus.
+    """
+    return rows.coalesce(1 + n // PARTITION_ROWS)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (node, other): the smallest node that can be reached.
 
@@ -190,19 +200,20 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).where("node <> other")
     edges = edges.distinct().checkpoint()
-    state = None
+    state, n = None, edges.count()
     while True:
-        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
+        both = packed(edges, n).select(F.inline(ends))
         least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
         larger = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        larger = larger.where("node <> other").distinct()
+        larger = packed(larger.where("node <> other"), n).distinct()
         smallest = larger.groupBy("node").agg(F.min("other").alias("least"))
         smaller = larger.join(smallest, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        edges = smaller.unionByName(smallest.withColumnRenamed("least", "other")).where("node <> other").distinct().checkpoint()
+        edges = packed(smaller.unionByName(smallest.withColumnRenamed("least", "other")).where("node <> other"), n).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state = now
+        state, n = now, now[0]
     return edges.select("node", F.col("other").alias("component")).unionByName(
         edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     )
