@@ -20,8 +20,14 @@ LEAST_LANGUAGE_PROBABILITY = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters and those that the language model can't place; set missing ``lang``."""
-    tagger = language_id.train(language_id.labelled_passages(docs))
+    """Drop documents without text or letters and those that the language model can't place; set missing ``lang``.
+
+    If no document has a language to learn from, all texts with letters stay.
+    """
+    passages = language_id.labelled_passages(docs)
+    if not passages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    tagger = language_id.train(passages)
     found = docs.withColumn("__found", language_id.language_column(spark, F.col("text"), tagger))
     known = found.where((F.col("__found.lang") != language_id.UNDETERMINED) & (F.col("__found.score") >= LEAST_LANGUAGE_PROBABILITY))
     return known.withColumn("lang", F.coalesce("lang", "__found.lang")).select(*docs.columns)

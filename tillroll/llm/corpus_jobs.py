@@ -58,7 +58,7 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade every document: 0 toxic, 1 of low quality, 2 good; those that are more likely good than not are kept."""
     documents = read_table(spark, tables_dir, "documents")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
-    model = quality.fit_on_ratings(documents, read_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")))
+    model = quality.fit_on_ratings(documents, read_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")), n_grades=3)
     graded = documents.select("doc_id", "text", quality.grade_column(spark, F.col("text"), model, wanted=2).alias("grade"))
     kept = (F.col("grade.tail_probability") >= 0.5) & (F.length(F.coalesce("text", F.lit(""))) > 0)
     return graded.select("doc_id", "grade.expected_grade", "grade.tail_probability", kept.alias("kept"))

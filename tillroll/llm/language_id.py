@@ -138,11 +138,12 @@ def _gradients(way: Direction, steps: np.ndarray, kept: list, errors: np.ndarray
 
 
 def train(passages: list[tuple[str, str]], rounds: int = 300, length: int = 48, at_once: int = 128) -> ByteTagger:
-    """Fit the network to (text, language) passages; the same passages give the same network."""
+    """Fit the network to (text, language) passages; the same passages give the same network.
+
+    Without passages no language is known, and every text is undetermined.
+    """
     chance = np.random.default_rng(7)
-    languages = sorted({language for _, language in passages})
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
+    languages = sorted({language for _, language in passages}) or [UNDETERMINED]
     by_language: list[list[np.ndarray]] = [[] for _ in languages]
     for text, language in passages:
         data = np.frombuffer(text.encode("utf-8"), np.uint8)
@@ -154,7 +155,7 @@ def train(passages: list[tuple[str, str]], rounds: int = 300, length: int = 48,
     ]
     tagger = ByteTagger(languages, Direction(*weights[:3]), Direction(*weights[3:6]), weights[6])
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, rounds + 1):
+    for step in range(1, rounds + 1 if passages else 1):
         labels = chance.integers(len(languages), size=at_once)  # every language as often
         steps = np.empty((length, at_once), np.uint8)
         for column, label in enumerate(labels):

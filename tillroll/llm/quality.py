@@ -99,9 +99,12 @@ def _scores(weights: np.ndarray, slots: np.ndarray, ends: np.ndarray) -> np.ndar
     return np.diff(np.concatenate([[0.0], np.cumsum(weights[slots])])[ends], prepend=0.0)
 
 
-def fit(slots: np.ndarray, ends: np.ndarray, grades: np.ndarray, rounds: int = 300, sparsity: float = 3e-4) -> OrdinalModel:
-    """Penalised maximum likelihood; words that do not help keep a weight of zero."""
-    count = int(grades.max()) + 1
+def fit(slots: np.ndarray, ends: np.ndarray, grades: np.ndarray, n_grades: int = 0, rounds: int = 300, sparsity: float = 3e-4) -> OrdinalModel:
+    """Penalised maximum likelihood; words that do not help keep a weight of zero.
+
+    There are ``n_grades`` grades, or as many as occur if that is more.
+    """
+    count = max(n_grades, int(grades.max()) + 1)
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     weights, thresholds = np.zeros(1 << SLOT_BITS), np.linspace(-1, 1, count - 1) if count > 2 else np.zeros(count - 1)
     padded = lambda t: np.concatenate([[-np.inf], t, [np.inf]])
@@ -122,10 +125,11 @@ def fit(slots: np.ndarray, ends: np.ndarray, grades: np.ndarray, rounds: int = 3
     return OrdinalModel(weights, thresholds)
 
 
-def fit_on_ratings(documents: DataFrame, ratings: DataFrame, at_most: int = RATED_TEXTS) -> OrdinalModel:
+def fit_on_ratings(documents: DataFrame, ratings: DataFrame, n_grades: int, at_most: int = RATED_TEXTS) -> OrdinalModel:
     """Fit on ``ratings`` (doc_id, grade from 0) of ``documents``, taking about ``at_most`` of them by hash.
 
     Ratings without id or grade do not count, and of several ratings of one document the lowest does.
+    Without any rating, every text reaches every grade with a probability of one half.
     """
     rated = ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     count = rated.count()
@@ -138,10 +142,10 @@ def fit_on_ratings(documents: DataFrame, ratings: DataFrame, at_most: int = RATE
 
     chosen = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # bounded by at_most
     rows = sorted((r["doc_id"], r["grade"], r["slots"]) for r in chosen.select("doc_id", "grade", slots("text").alias("slots")).collect())
-    if len({grade for _, grade, _ in rows}) < 2:
-        raise ValueError("ratings of at least two grades are needed")
+    if not rows:
+        return OrdinalModel(np.zeros(1 << SLOT_BITS), np.zeros(n_grades - 1))
     ends = np.cumsum([len(r[2]) for r in rows])
-    return fit(np.concatenate([np.array(r[2], np.int64) for r in rows]), ends, np.array([r[1] for r in rows]))
+    return fit(np.concatenate([np.array(r[2], np.int64) for r in rows]), ends, np.array([r[1] for r in rows]), n_grades)
 
 
 def grade_column(spark: SparkSession, text: Column, model: OrdinalModel, wanted: int) -> Column:
