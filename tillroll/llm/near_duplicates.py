@@ -45,8 +45,8 @@ TURNS = 2
 SMALL_BUCKET, BLOCK = 24, 2048
 #: Largest number of keys that is sent to every executor; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
-#: Rows of ids that one partition takes before they are spread over more.
-PARTITION_ROWS = 500_000
+#: Numbers (ids, or pairs of signature values) that one partition takes before they are spread over more.
+PARTITION_NUMBERS = 100_000
 
 _random = np.random.default_rng(2024)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -185,11 +185,17 @@ def _sized(keys: DataFrame) -> DataFrame:
 
 
 def packed(rows: DataFrame, n: int) -> DataFrame:
-    """``rows``, about ``n`` of them, in as few partitions as they need; many partitions stay as they are.
+    """``rows``, which hold about ``n`` numbers, in as few partitions as they need; large tables stay as they are.
 
     A step that leaves few rows would otherwise go on in as many tasks and shuffle files as the whole corpus.
     """
-    return rows.coalesce(1 + n // PARTITION_ROWS)
+    return rows.coalesce(1 + n // PARTITION_NUMBERS)
+
+
+def _stored(rows: DataFrame, numbers: str = "1") -> DataFrame:
+    """``rows`` as a checkpoint, packed; ``numbers`` tells how many each row holds."""
+    written = rows.checkpoint()
+    return packed(written, written.agg(F.sum(F.expr(numbers))).first()[0] or 0)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -221,9 +227,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def _sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """``node, runs``: the full sets of the nodes in ``wanted``, from their texts."""
-    keys = nodes.join(wanted, "node", "left_semi").select("node", "key").checkpoint()
+    keys = _stored(nodes.join(wanted, "node", "left_semi").select("node", "key"))
     texts = documents.select(document_key().alias("key"), "text").join(_sized(keys), "key")
-    return texts.select("node", _full_set("text").alias("runs")).dropDuplicates(["node"]).checkpoint()
+    return _stored(texts.select("node", _full_set("text").alias("runs")).dropDuplicates(["node"]), "size(runs)")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, best_only: bool = False) -> DataFrame:
@@ -233,11 +239,11 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, best_on
     decides the others if they still matter.
     """
     signed = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"{name}_signature"))
-    likely = pairs.join(signed("node"), "node").join(signed("other"), "other")
+    likely = _stored(pairs).join(signed("node"), "node").join(signed("other"), "other")
     likely = likely.select("node", "other", _matches("node_signature", "other_signature").alias("matches")).where("matches > 0")
     if best_only:
         likely = likely.groupBy("node").agg(F.max_by("other", F.struct("matches", "other")).alias("other"))
-    likely = likely.select("node", "other").checkpoint()
+    likely = _stored(likely.select("node", "other"))
     sets = _sets(likely.select("node").unionByName(likely.select(F.col("other").alias("node"))).distinct(), nodes, documents)
     named = lambda name: sets.select(F.col("node").alias(name), F.col("runs").alias(f"{name}_runs"))
     return likely.join(named("node"), "node").join(named("other"), "other").where(_linked("node_runs", "other_runs")).select("node", "other")
@@ -286,7 +292,7 @@ def _apart(met: DataFrame, groups: DataFrame | None) -> DataFrame:
         return met.withColumn("component", F.col("node"))
     grouped = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("band")
-    return grouped.join(split, "band", "left_semi").checkpoint()
+    return _stored(grouped.join(split, "band", "left_semi"))
 
 
 def _meetings(apart: DataFrame, turn: int) -> DataFrame:
@@ -308,24 +314,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = described.select("doc_id", "key", F.monotonically_increasing_id().alias("row"), "d.*").checkpoint()
     set_of = ["n_shingles", "high", "low"]
     same = rows.where("n_shingles > 0").groupBy(set_of).agg(F.min("row").alias("row"))
-    nodes = rows.join(same.select("row"), "row", "left_semi").withColumnRenamed("row", "node").checkpoint()
+    nodes = _stored(rows.join(same.select("row"), "row", "left_semi").withColumnRenamed("row", "node"), str(HASHES // 2))
 
     band = lambda i: F.xxhash64(F.lit(i), *(F.get("signature", F.lit(i * BAND_ROWS + j)) for j in range(BAND_ROWS)))
     banded = nodes.select("node", F.posexplode(F.array(*map(band, range(BANDS)))).alias("band_number", "band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    met = banded.join(shared, "band").checkpoint()
+    met = _stored(banded.join(shared, "band"))
 
     links, groups = None, None
     for turn in range(TURNS):
         found = _confirmed(_meetings(_apart(met, groups), turn), nodes, documents, best_only=True)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        links = _stored(found if links is None else links.unionByName(found))
         groups = components(links)
     apart = _apart(met, groups)
     small = apart.where(F.col("members") <= SMALL_BUCKET)
     others = small.select("band", F.col("node").alias("other"), F.col("component").alias("its_component"))
     pairs = small.join(others, "band").where("component > its_component").select("node", "other").distinct()
     last = _in_large_buckets(apart.where(F.col("members") > SMALL_BUCKET), nodes, documents)
-    links = links.unionByName(_confirmed(pairs, nodes, documents)).checkpoint()
+    links = _stored(links.unionByName(_confirmed(pairs, nodes, documents)))
     groups = components(last.unionByName(links))
 
     sets = nodes.join(groups, "node", "left").select(*set_of, F.coalesce("component", "node").alias("component"))
