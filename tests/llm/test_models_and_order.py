@@ -46,8 +46,8 @@ def test_curve_visits_neighbours(columns, bits):
 @pytest.mark.parametrize("count", [0, 3, 500])
 def test_runs_are_gapless_and_even(spark, count):
     rows = [(i % 50 or None, "x" * (i % 7)) for i in range(count)]
-    table = spark.createDataFrame(rows, "id long, name string").checkpoint()
-    ordered = hilbert_shards.order_rows(table, {"id": F.col("id"), "name": hilbert_shards.text_rank(F.col("name"))}).checkpoint()
+    table = hilbert_shards.with_text_rank(spark.createDataFrame(rows, "id long, name string"), "name", "rank").checkpoint()
+    ordered = hilbert_shards.order_rows(table, {"id": F.col("id"), "name": F.col("rank")}).checkpoint()
     shards: dict[int, list[int]] = {}
     for row in hilbert_shards.cut_runs(ordered, 16).collect():
         shards.setdefault(row.shard, []).append(row.slot)
@@ -56,6 +56,26 @@ def test_runs_are_gapless_and_even(spark, count):
     assert sum(sizes) == count and max(sizes) - min(sizes) <= 1
 
 
+def test_ranks_follow_whole_texts(spark):
+    texts = ["https://b.example/2", "https://b.example/10", "", None, "https://a.example/", "https://b.example/2", "é", "z"]
+    ranked = hilbert_shards.with_text_rank(spark.createDataFrame([(t,) for t in texts], "name string"), "name", "rank").collect()
+    assert sorted(r.name for r in ranked if r.name is not None) == sorted(t for t in texts if t is not None)
+    ranks = {r.name: r["rank"] for r in ranked}
+    assert ranks.pop(None) is None
+    assert sorted(ranks, key=ranks.get) == sorted(ranks, key=str.encode)
+
+
+def test_a_filter_on_either_column_reads_few_shards(spark):
+    rows = [(i, f"https://host{i * 7 % 8}.example/") for i in range(1600)]
+    table = hilbert_shards.with_text_rank(spark.createDataFrame(rows, "id long, source string"), "source", "rank").checkpoint()
+    ordered = hilbert_shards.order_rows(table, {"id": F.col("id"), "source": F.col("rank")}).checkpoint()
+    placed = hilbert_shards.cut_runs(ordered, 16).select("id", "source", "shard").collect()
+    for source in {r.source for r in placed}:
+        assert len({r.shard for r in placed if r.source == source}) <= 8
+    for first in range(0, 1600, 200):
+        assert len({r.shard for r in placed if first <= r.id < first + 200}) <= 8
+
+
 def test_search_equals_brute_force(spark):
     chance = np.random.default_rng(5)
     rows = [(i, [float(x) for x in chance.normal(size=8)]) for i in range(400)]

@@ -80,10 +80,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     documents = read_table(spark, tables_dir, "documents").select(
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    dimensions = {
-        "doc_id": F.col("doc_id"), "size": F.col("size"),
-        "lang": hilbert_shards.text_rank(F.col("lang")), "source": hilbert_shards.text_rank(F.col("source")),
-    }
+    for name in ("lang", "source"):
+        documents = hilbert_shards.with_text_rank(documents, name, f"{name}_rank")
+    dimensions = {name: F.col(name) for name in ("doc_id", "size", "lang_rank", "source_rank")}
     ordered = hilbert_shards.order_rows(documents.checkpoint(), dimensions).checkpoint()
     return hilbert_shards.cut_runs(ordered, shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "lang", "source"

@@ -50,10 +50,14 @@ def curve_position(point: tuple[int, ...], bits: int = BITS) -> int:
     return position
 
 
-def text_rank(text: Column) -> Column:
-    """A number in the order of the texts, from their first seven bytes."""
-    head = F.rpad(F.hex(F.encode(F.substring(text, 1, 7), "UTF-8")), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def with_text_rank(rows: DataFrame, text: str, rank: str) -> DataFrame:
+    """``rows`` with a number ``rank`` in the order of the whole texts in the column ``text``; null where that is null.
+
+    The ranks have gaps: they are numbered partition by partition after a distributed sort of the distinct texts.
+    """
+    texts = rows.select(F.col(text).alias("__text")).where("__text is not null").distinct().orderBy("__text")
+    ranked = texts.select("__text", F.monotonically_increasing_id().alias(rank)).checkpoint()
+    return rows.join(ranked, rows[text] == ranked["__text"], "left").drop("__text")
 
 
 def order_rows(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
