@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from tillroll.operators import analytics
 from tillroll.plans import report_jobs
 
 
@@ -73,3 +74,19 @@ def test_forecast_extends_each_channel(spark, small):
         ahead = [r for r in rows if r.is_forecast]
         assert len(ahead) == 6 and min(r.month for r in ahead) > max(r.month for r in history)
         assert all(r.fitted is not None and r.fitted == r.fitted for r in ahead)
+
+
+def test_unfinished_month_leaves_the_forecast_alone(spark):
+    days = [(2023 + m // 12, m % 12 + 1, d) for m in range(24) for d in (1, 28)]
+    whole = [("online", f"{y}-{m:02d}-{d:02d}", 50.0) for y, m, d in days]
+    whole.append(("online", "2024-12-31", 0.0))
+    begun = [*whole, ("online", "2025-01-03", 1.0)]
+
+    def ahead(rows):
+        sales = spark.createDataFrame(rows, "channel string, day string, total_price double")
+        found = analytics.monthly_revenue_forecast(sales.withColumn("event_dt", F.to_date("day"))).where("is_forecast").collect()
+        return {r.month: r.fitted for r in found}
+
+    before, after = ahead(whole), ahead(begun)
+    assert min(before) == "2025-01" and min(after) == "2025-02"
+    assert all(abs(fitted - 100) < 1e-6 for fitted in [*before.values(), *after.values()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import attach_scalar, customer_rfm
@@ -82,14 +82,17 @@ def _fit_channel(horizon: int):
         idx = pdf["month_index"].to_numpy(dtype=float)
         rev = pdf["revenue"].to_numpy(dtype=float)
         moy = pdf["month_of_year"].to_numpy(dtype=int)
+        # An unfinished month would drag the trend down; it is only fitted on where there is nothing else.
+        whole = pdf["is_whole"].to_numpy(dtype=bool)
+        known = whole if whole.any() else np.ones(len(idx), dtype=bool)
         # Linear trend by least squares, then a multiplicative index per month of year.
-        if len(idx) >= 2:
-            slope, intercept = np.polyfit(idx, rev, 1)
+        if known.sum() >= 2:
+            slope, intercept = np.polyfit(idx[known], rev[known], 1)
         else:
-            slope, intercept = 0.0, float(rev.mean()) if len(rev) else 0.0
+            slope, intercept = 0.0, float(rev[known].mean())
         trend = intercept + slope * idx
         ratio = np.where(trend > 0, rev / np.where(trend > 0, trend, 1.0), 1.0)
-        season = {m: float(np.mean(ratio[moy == m])) for m in range(1, 13) if (moy == m).any()}
+        season = {m: float(np.mean(ratio[known & (moy == m)])) for m in range(1, 13) if (known & (moy == m)).any()}
         fitted = trend * np.array([season.get(m, 1.0) for m in moy])
         last = int(idx.max())
         future = np.arange(last + 1, last + 1 + horizon)
@@ -117,11 +120,14 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 6) -> DataFrame:
     """Monthly revenue per channel with a trend-times-season fit and ``horizon`` months ahead.
 
     The monthly aggregation is distributed; each channel's monthly series (a few
-    dozen points) is then fitted in one small pandas group.
+    dozen points) is then fitted in one small pandas group.  The last month counts as unfinished, and is left out of the
+    fit, if the channel has no sale on its last day.
     """
     monthly = sales.where(F.col("event_dt").isNotNull()).groupBy(
         "channel",
         (F.year("event_dt") * 12 + F.month("event_dt") - 1).alias("month_index"),
         F.month("event_dt").alias("month_of_year"),
-    ).agg(F.sum("total_price").cast("double").alias("revenue"))
+    ).agg(F.sum("total_price").cast("double").alias("revenue"), F.max("event_dt").cast("date").alias("latest"))
+    last = F.max("month_index").over(Window.partitionBy("channel"))
+    monthly = monthly.withColumn("is_whole", (F.col("month_index") < last) | (F.col("latest") == F.last_day("latest"))).drop("latest")
     return monthly.groupBy("channel").applyInPandas(_fit_channel(horizon), FORECAST_SCHEMA)
