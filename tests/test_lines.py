@@ -1,5 +1,7 @@
 """Distinct lines: which copies are one line, and what their shuffle carries."""
 
+import re
+
 from tests.feeds import feed_rows, union
 from tillroll.operators.keys import assign_keys
 from tillroll.operators.lines import distinct_lines, lines_to_stage
@@ -22,6 +24,12 @@ def test_copies_are_one_line_with_its_earliest_arrival(spark):
     assert len(expected) == 5
 
 
+def test_only_columns_in_use_are_shuffled(spark, capsys):
+    distinct_lines(_rows(spark), ONLINE).groupBy("brand").count().explain("formatted")
+    shuffled = [re.sub(r"#\d+L?", "", columns) for columns in re.findall(r"Exchange *\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)]
+    assert "brand, k1, k2" in shuffled
+
+
 def test_staging_takes_only_lines_it_does_not_have(spark):
     rows = _rows(spark)
     staged = feed_rows(spark, ONLINE, [{}], "old.csv", "2024-01-31 00:00:00").withColumn("sale_month", staging_month())
