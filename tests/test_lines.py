@@ -3,7 +3,7 @@
 import re
 
 from tests.feeds import feed_rows, union
-from tillroll.operators.keys import assign_keys
+from tillroll.operators.keys import assign_keys, number_in_place
 from tillroll.operators.lines import distinct_lines, lines_to_stage
 from tillroll.plans.warehouse import staging_month
 from tillroll.schemas import ONLINE
@@ -45,3 +45,24 @@ def test_numbered_rows_keep_their_order_behind_the_highest_key(spark):
     keyed = assign_keys(rows, "key", 7, ["sale_id"], numbered_from=rows.selectExpr("min(sale_id)"))
     assert {r.sale_id: r.key for r in keyed.collect()} == {11: 8, 12: 9, 13: 10, 14: 11}
     assert "Exchange hashpartitioning" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_lines_travel_as_one_text_and_arrive_unchanged(spark, capsys):
+    # Texts made up for this test: quotes, separators, line ends, blanks, nothing at all.
+    odd = {"first_name": 'a"b\\', "last_name": "", "email": None, "brand": " x;,\t\n", "town": "\u00e9\u4e2d\u0001", "item_name": "null"}
+    rows = feed_rows(spark, ONLINE, [odd, odd], "a.csv", "2024-02-01 00:00:00")
+    new = lines_to_stage(rows, rows.limit(0).withColumn("sale_month", staging_month()), ONLINE, staging_month())
+    expected = rows.select(*ONLINE.columns).distinct().collect()
+    assert new.select(*ONLINE.columns).collect() == expected
+    new.explain("formatted")
+    shuffled = re.findall(r"Exchange *\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and all("_line" in columns and "brand" not in columns for columns in shuffled)
+
+
+def test_rows_numbered_in_place_get_unique_keys_without_a_shuffle(spark):
+    rows = spark.range(0, 1000, 1, 7)
+    keyed = number_in_place(rows, "key", spark.range(41, 42).toDF("_start"))
+    assert keyed.columns == ["id", "key"]
+    keys = {r.key for r in keyed.collect()}
+    assert len(keys) == 1000 and min(keys) == 42
+    assert "Exchange hashpartitioning" not in keyed._jdf.queryExecution().executedPlan().toString()
