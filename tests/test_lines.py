@@ -2,9 +2,11 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.feeds import feed_rows, union
-from tillroll.operators.keys import assign_keys, number_in_place
-from tillroll.operators.lines import distinct_lines, lines_to_stage
+from tillroll.operators.keys import assign_keys, key_from_runs, key_runs, number_in_place
+from tillroll.operators.lines import distinct_lines, lines_to_stage, repeat_marks, split_by_marks
 from tillroll.plans.warehouse import staging_month
 from tillroll.schemas import ONLINE
 
@@ -66,3 +68,28 @@ def test_rows_numbered_in_place_get_unique_keys_without_a_shuffle(spark):
     keys = {r.key for r in keyed.collect()}
     assert len(keys) == 1000 and min(keys) == 42
     assert "Exchange hashpartitioning" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_lines_that_may_be_repeated_are_set_apart(spark):
+    many = spark.range(2000).select(F.col("id").cast("string").alias("_id"))
+    rows = feed_rows(spark, ONLINE, [{}], "a.csv", "2024-02-01 00:00:00").crossJoin(many).withColumn("id", F.col("_id")).drop("_id")
+    staged = rows.where("id between 100 and 149")
+    delivered = rows.unionByName(rows.where("id < 50"))
+    marks = repeat_marks(delivered, staged, ONLINE)
+    once, others = split_by_marks(delivered, marks, ONLINE)
+    assert once.columns == others.columns == delivered.columns
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    set_apart = sorted(int(r.id) for r in others.collect())
+    assert {*range(50), *range(100, 150)} <= set(set_apart) and len(set_apart) < 170
+    assert sorted([*set_apart, *(int(r.id) for r in once.collect())]) == sorted([*range(2000), *range(50)])
+
+
+def test_runs_of_keys_stand_for_a_join_only_without_gaps(spark):
+    members = spark.createDataFrame([(1, 11), (2, 12), (3, 13), (7, 14), (8, 15)], "n bigint, k bigint")
+    runs = key_runs(members, "n", "k")
+    assert sorted(runs) == [(1, 3, 10), (7, 8, 7)]
+    asked = spark.createDataFrame([(-1,), (2,), (5,), (8,), (None,)], "n bigint").select("n", key_from_runs(F.col("n"), runs).alias("k"))
+    assert {r.n: r.k for r in asked.collect()} == {-1: -1, 2: 12, 5: -1, 8: 15, None: -1}
+    assert key_runs(members.where("n <> 2"), "n", "k") is None
+    assert key_runs(members, "n", "k", most=1) is None
+    assert key_runs(members.limit(0), "n", "k") == []
