@@ -43,3 +43,15 @@ def test_file_by_file_equals_all_at_once(spark):
         (None, "2024-01-05", 2, "171.00", 0), (None, "2024-01-05", 5, "171.00", 0)}
     assert len(replaced) == 6
     assert table.where(F.col("month") == "2024_02").count() == 0
+
+
+def test_only_sales_with_several_versions_are_shuffled(spark):
+    rows = [("online", str(i), i) for i in range(500)]
+    new = spark.createDataFrame(rows + [("online", "7", 900), ("online", None, 1), ("online", None, 2)], "channel string, line_id string, n int")
+    old = spark.createDataFrame([("online", "8", 901), ("offline", "9", 902), ("online", "no new line", 903)], new.schema)
+    once, versions = corrected_fact.split_versions(new, old)
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    parted = [{r.n for r in part.collect() if r.line_id is not None} for part in (once, versions)]
+    assert {7, 8, 900, 901} <= parted[1] and len(parted[1]) < 20
+    assert parted[0] | parted[1] == {*range(500), 900, 901} and not parted[0] & parted[1]
+    assert once.where("line_id is null").count() == 2

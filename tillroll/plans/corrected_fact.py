@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lines import repeat_marks, split_by_marks
 from tillroll.operators.sales import type_lines
 from tillroll.plans.storage import BATCH, Warehouse
-from tillroll.plans.warehouse import STAGING, UNDATED
+from tillroll.plans.warehouse import STAGING, UNDATED, months_side_by_side
 from tillroll.schemas import UNKNOWN_SRC_ID
 
 CORRECTED, REPLACED, PUBLISHED = "fct_sales_corrected", "fct_sales_replaced", "mta_published_months"
@@ -49,18 +50,35 @@ def _published(wh: Warehouse, table: str, before: int) -> DataFrame:
     return wh.read_all(table).join(latest, ["sale_month", BATCH], "left_semi")
 
 
+def split_versions(new: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``new`` lines that are certainly their sale's only version, and all versions of the other sales that have new lines.
+
+    Most sales come once; their lines are not shuffled.
+    """
+    known, earlier = new.where("line_id is not null"), old.where("line_id is not null")
+    marks = repeat_marks(known, earlier, SALE)
+    once, again = split_by_marks(known, marks, SALE)
+    replaced = split_by_marks(earlier, marks, SALE)[1].join(again.select(*SALE), SALE, "left_semi")
+    return once.unionByName(new.where("line_id is null")), again.unionByName(replaced)
+
+
 def publish(wh: Warehouse, batch: int) -> None:
     """Bring the corrected fact up to date with the lines that ``batch`` staged."""
-    month = F.coalesce(F.date_format("event_dt", "yyyy-MM"), F.lit(UNDATED))
+    month = F.coalesce(F.date_format("event_dt", "yyyy-MM"), F.lit(UNDATED)).alias("sale_month")
     new = _fact_lines(wh, F.col(BATCH) == batch)
+    once, versions = split_versions(new, _fact_lines(wh, F.col(BATCH) < batch))
+    once = once.select("*", F.lit(0).cast("long").alias("n_replaced"), month)
+    judged = judge_versions(versions).select("*", month).checkpoint()
+    months = [row[0] for row in once.select("sale_month").union(judged.select("sale_month")).distinct().collect()]  # bounded by the calendar
     touched = new.where("line_id is not null").select(*SALE).distinct()
-    versions = _fact_lines(wh, F.col(BATCH) <= batch).join(touched, SALE, "left_semi")
-    judged = judge_versions(versions.unionByName(new.where("line_id is null"))).withColumn("sale_month", month).checkpoint()
-    months = [row[0] for row in judged.select("sale_month").distinct().collect()]  # bounded by the calendar
-    for table, wanted in ((CORRECTED, F.col("is_latest")), (REPLACED, ~F.col("is_latest"))):
-        others = _published(wh, table, batch).where(F.col("sale_month").isin(months)).join(touched, SALE, "left_anti")
-        rows = judged.where(wanted).unionByName(others, allowMissingColumns=True)
-        wh.write(table, rows, batch, {"sale_month": F.col("sale_month")})
+    # Staged lines lie by month, so the first snapshots are written from where the lines are read.
+    first = not wh.exists(PUBLISHED)
+    for table, rows in ((CORRECTED, once.unionByName(judged.where("is_latest").drop("is_latest"))), (REPLACED, judged.where("not is_latest"))):
+        if not first:
+            others = _published(wh, table, batch).where(F.col("sale_month").isin(months)).join(touched, SALE, "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        with months_side_by_side(wh.spark):
+            wh.write(table, rows, batch, {"sale_month": F.col("sale_month")}, packed=first)
     listed = wh.spark.createDataFrame([(m,) for m in months], "sale_month string")
     wh.write(PUBLISHED, listed, batch)
 
